@@ -1,18 +1,32 @@
 """The L2-penalised, class-weighted logistic PD model.
 
-The model minimises ½‖β‖² + C·Σ wᵢ·lossᵢ (intercept unpenalised). MLlib's
-logistic regression minimises Σ wᵢ·lossᵢ / Σ wᵢ + (λ/2)‖β‖², which has the same
-minimiser when λ = 1 / (C·Σ wᵢ); the inputs are standardised beforehand, so
-MLlib's own standardisation is switched off. The fit is distributed (one tree
-aggregation of the gradient per L-BFGS iteration); only the coefficients come
-back. Scoring is a Column expression with literal coefficients, so applying
-the model needs no Python and no model broadcast.
+The model minimises ½‖β‖² + C·Σ wᵢ·lossᵢ with the intercept unpenalised.
+
+The default solver is Newton's method run as Spark jobs: each iteration is
+one pass over the (persisted) training rows in which every task turns its
+Arrow batches into a NumPy matrix and returns its partial gradient, Hessian
+and loss; one aggregation sums the partials, and only that (d+1)² block of
+numbers reaches the driver, which solves the small Newton system. For the
+few dozen inputs of a scorecard this converges to a gradient norm far below
+1e-6 of the starting one in about ten passes. Partials are summed in two
+levels (per task, then on at most 64 tasks), so the driver's share does not
+grow with the number of partitions.
+
+``solver="lbfgs"`` uses MLlib's LogisticRegression instead, with λ = 1/(C·Σwᵢ)
+(MLlib averages the loss over the weight total) and its own standardisation
+off; it needs many more passes for the same precision.
+
+Scoring is a Column expression with literal coefficients, so applying the
+model needs no Python and no model broadcast.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -21,6 +35,10 @@ from pyspark.sql import functions as F
 from provisio import config as C
 
 
+class ConvergenceError(RuntimeError):
+    """The solver did not reach the requested precision."""
+
+
 @dataclass(frozen=True)
 class PDModel:
     features: list        # feature names, in model order
@@ -28,6 +46,7 @@ class PDModel:
     coefficients: list
     intercept: float
     iterations: int = 0
+    gradient_ratio: float | None = None   # ‖gradient‖ at the solution over ‖gradient‖ at zero
 
     def logit(self) -> Column:
         z = F.lit(self.intercept)
@@ -40,26 +59,116 @@ class PDModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
 
     def coefficient_table(self, spark) -> DataFrame:
-        rows = [(n, float(b)) for n, b in zip(self.features, self.coefficients)] + [("(intercept)", float(self.intercept))]
+        rows = [(n, float(b)) for n, b in zip(self.features, self.coefficients)]
+        rows.append(("(intercept)", float(self.intercept)))
         return spark.createDataFrame(rows, "FEATURE string, COEFFICIENT double")
 
 
-def fit_pd_model(train: DataFrame, columns: list, names: list, weights: dict, label: str = C.LABEL,
-                 inverse_reg: float = C.INVERSE_REGULARISATION, max_iter: int = C.MAX_ITER,
-                 tol: float = 1e-12) -> PDModel:
-    """Fit on the scaled training rows; ``weights`` maps each label value to its row weight."""
+def _weight_column(label: str, weights: dict) -> Column:
     w = None
     for k, v in weights.items():
         cond = F.col(label) == F.lit(k)
         w = F.when(cond, F.lit(float(v))) if w is None else w.when(cond, F.lit(float(v)))
-    prepared = train.select(F.col(label).cast("double").alias("_y"), w.alias("_w"), *columns)
+    return w
+
+
+def _partials(theta: np.ndarray, d: int):
+    """A mapInPandas function returning one row of partial sums per task."""
+    def run(batches):
+        g = np.zeros(d + 1)
+        h = np.zeros((d + 1, d + 1))
+        loss = 0.0
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.hstack([b.iloc[:, 2:].to_numpy(dtype=float), np.ones((len(b), 1))])
+            y = b["_y"].to_numpy(dtype=float)
+            w = b["_w"].to_numpy(dtype=float)
+            z = x @ theta
+            p = 1.0 / (1.0 + np.exp(-z))
+            # log(1 + e^z) − y·z, computed without overflow.
+            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+            g += x.T @ (w * (p - y))
+            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame({"v": [np.concatenate([[loss], g, h.ravel()]).tolist()]})
+    return run
+
+
+def _sum_rows():
+    """A mapInPandas function summing the partial vectors that reach one task."""
+    def run(batches):
+        acc = None
+        for b in batches:
+            for v in b["v"]:
+                acc = np.asarray(v, dtype=float) if acc is None else acc + np.asarray(v, dtype=float)
+        if acc is not None:
+            yield pd.DataFrame({"v": [acc.tolist()]})
+    return run
+
+
+def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int, fan_in: int = 64) -> np.ndarray:
+    # One partial row per task. Past ``fan_in`` tasks the rows are shuffled
+    # onto ``fan_in`` tasks and summed again there, so the driver receives at
+    # most ``fan_in`` small vectors however many partitions the data has.
+    parts = prepared.mapInPandas(_partials(theta, d), "v array<double>")
+    if partitions > fan_in:
+        parts = parts.repartition(fan_in).mapInPandas(_sum_rows(), "v array<double>")
+    return np.sum([np.asarray(r["v"], dtype=float) for r in parts.collect()], axis=0)
+
+
+def _newton(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol: float):
+    partitions = prepared.rdd.getNumPartitions()
+    theta = np.zeros(d + 1)
+    penal = np.ones(d + 1)
+    penal[-1] = 0.0          # the intercept is not penalised
+    g0 = None
+    prev_obj, prev_theta, step = None, None, None
+    for it in range(1, max_iter + 1):
+        vec = _reduce(prepared, theta, d, partitions)
+        loss, g, h = vec[0], vec[1:d + 2], vec[d + 2:].reshape(d + 1, d + 1)
+        obj = 0.5 * float(np.sum(penal * theta ** 2)) + inverse_reg * loss
+        grad = penal * theta + inverse_reg * g
+        if g0 is None:
+            g0 = float(np.linalg.norm(grad))
+        if prev_obj is not None and obj > prev_obj + 1e-12 * abs(prev_obj):
+            # Overshoot: halve the last step and evaluate again.
+            step = step / 2.0
+            theta = prev_theta + step
+            continue
+        ratio = float(np.linalg.norm(grad)) / g0 if g0 > 0 else 0.0
+        if ratio <= tol:
+            return theta, it, ratio
+        hess = np.diag(penal) + inverse_reg * h
+        step = -np.linalg.solve(hess, grad)
+        prev_obj, prev_theta = obj, theta
+        theta = theta + step
+    raise ConvergenceError(f"Newton solver stopped after {max_iter} passes (gradient ratio {ratio:.3g})")
+
+
+def fit_pd_model(train: DataFrame, columns: list, names: list, weights: dict, label: str = C.LABEL,
+                 inverse_reg: float = C.INVERSE_REGULARISATION, max_iter: int = 100, tol: float = 1e-10,
+                 solver: str = "newton") -> PDModel:
+    """Fit on the scaled training rows; ``weights`` maps each label value to its row weight."""
+    prepared = train.select(F.col(label).cast("double").alias("_y"), _weight_column(label, weights).alias("_w"),
+                            *[F.col(c).cast("double") for c in columns])
+    if solver == "lbfgs":
+        return _fit_mllib(prepared, columns, names, inverse_reg, max_iter=C.MAX_ITER)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        theta, iters, ratio = _newton(prepared, len(columns), inverse_reg, max_iter, tol)
+    finally:
+        prepared.unpersist()
+    return PDModel(list(names), list(columns), [float(b) for b in theta[:-1]], float(theta[-1]), iters, ratio)
+
+
+def _fit_mllib(prepared: DataFrame, columns: list, names: list, inverse_reg: float, max_iter: int) -> PDModel:
     total_weight = prepared.agg(F.sum("_w")).first()[0]
     assembled = VectorAssembler(inputCols=list(columns), outputCol="_x", handleInvalid="error").transform(prepared)
-    assembled = assembled.select("_y", "_w", "_x").persist()
+    assembled = assembled.select("_y", "_w", "_x").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="_w",
                                 regParam=1.0 / (inverse_reg * total_weight), elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
+                                standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-12,
                                 family="binomial")
         m = lr.fit(assembled)
         iters = m.summary.totalIterations if m.hasSummary else 0

@@ -1,7 +1,8 @@
 """Exact and approximate medians of several columns, without one huge buffer.
 
 An exact median over a billion rows cannot be held in one aggregation buffer
-(``median`` keeps every distinct value). Instead:
+(``median`` keeps every distinct value). Small columns use ``median``
+directly; above a row threshold:
 
 1. one pass counts each column and brackets its median rank with
    ``percentile_approx`` (rank error at most n / accuracy);
@@ -32,32 +33,36 @@ def _values(df: DataFrame, c: str):
     return F.when(~F.isnan(x), x)
 
 
-def exact_medians(df: DataFrame, columns, accuracy: int = 100_000, fail_on_empty: bool = False) -> dict:
+def exact_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty: bool = False,
+                  small_rows: int = 1_000_000) -> dict:
     """Exact median of each column over its non-NULL, non-NaN values.
 
     An even count gives the mean of the two middle values. Returns
     {column: median or None}; with ``fail_on_empty`` an all-missing column
-    raises ``EmptyColumnError`` naming it.
+    raises ``EmptyColumnError`` naming it. Up to ``small_rows`` values per
+    column, ``median``'s single buffer is small and is used directly;
+    above that the bracketing passes keep every buffer small.
     """
     columns = list(columns)
     if not columns:
         return {}
-    eps = 3.0 / accuracy
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _values(df, c)
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.percentile_approx(v, F.lit([max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]), accuracy).alias(f"b{i}")]
-    first = df.agg(*aggs).first()
-    n = {c: first[f"n{i}"] for i, c in enumerate(columns)}
+    counts = df.agg(*[F.count(_values(df, c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    n = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
     empty = [c for c in columns if n[c] == 0]
     if empty and fail_on_empty:
         raise EmptyColumnError(f"no values to take a median of in column(s) {', '.join(empty)}")
-    live = [c for c in columns if n[c] > 0]
     out = {c: None for c in empty}
+    small = [c for c in columns if 0 < n[c] <= small_rows]
+    if small:
+        row = df.agg(*[F.median(_values(df, c)).alias(f"m{i}") for i, c in enumerate(small)]).first()
+        out.update({c: row[f"m{i}"] for i, c in enumerate(small)})
+    live = [c for c in columns if n[c] > small_rows]
     if not live:
         return out
-    bracket = {c: first[f"b{columns.index(c)}"] for c in live}
+    eps = 3.0 / accuracy
+    first = df.agg(*[F.percentile_approx(_values(df, c), F.lit([max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]),
+                                         accuracy).alias(f"b{i}") for i, c in enumerate(live)]).first()
+    bracket = {c: first[f"b{i}"] for i, c in enumerate(live)}
 
     # Pass 2: how many values fall below each bracket.
     below_aggs = [F.count_if(_values(df, c) < F.lit(bracket[c][0])).alias(f"l{i}") for i, c in enumerate(live)]
