@@ -78,7 +78,9 @@ def history_without_application(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.input_validation(spark, _apps(spark, folder), _history(spark, folder))
+    """Rule violations of the inputs as delivered (NaN still NaN, nothing conformed away)."""
+    raw = {t: spark.read.parquet(tables.table_path(folder, t)) for t in ("application_train", "pos_cash_balance")}
+    return quality.input_validation(spark, raw["application_train"], raw["pos_cash_balance"])
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
