@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from provisio import config as C
 from provisio.functions.columns import round_half_up, score_band
 
-_GROUPS = Window.partitionBy(F.lit(0))
+
+def _all_groups() -> Window:
+    # A window over the grouped rows (a handful of stages, bands or LGD values).
+    return Window.partitionBy(F.lit(0))
 
 
 def portfolio_risk(results: DataFrame) -> DataFrame:
@@ -68,14 +71,14 @@ def collateral_mix(results: DataFrame, secured: float = C.LGD_SECURED, unsecured
              .when(F.col("LGD") == unsecured, F.lit("unsecured"))
              .otherwise(F.concat(F.lit("lgd "), F.col("LGD").cast("string"))))
     return g.select(label.alias("COLLATERAL"), "LGD", "NUM_CLIENTS",
-                    (F.col("NUM_CLIENTS") / F.sum("NUM_CLIENTS").over(_GROUPS)).alias("SHARE"),
+                    (F.col("NUM_CLIENTS") / F.sum("NUM_CLIENTS").over(_all_groups())).alias("SHARE"),
                     "TOTAL_EAD").orderBy("LGD")
 
 
 def stage_distribution(results: DataFrame) -> DataFrame:
     g = results.groupBy("IFRS9_STAGE").agg(F.count(F.lit(1)).alias("NUM_CLIENTS"))
     return g.select(F.col("IFRS9_STAGE").cast("int").alias("IFRS9_STAGE"), "NUM_CLIENTS",
-                    (F.col("NUM_CLIENTS") / F.sum("NUM_CLIENTS").over(_GROUPS)).alias("SHARE")).orderBy("IFRS9_STAGE")
+                    (F.col("NUM_CLIENTS") / F.sum("NUM_CLIENTS").over(_all_groups())).alias("SHARE")).orderBy("IFRS9_STAGE")
 
 
 def ecl_by_stage(results: DataFrame, stages=(1, 2, 3)) -> DataFrame:
