@@ -2,14 +2,18 @@
 
 A loan's cohort is its first observed month, per (loan, client) pair. Every
 history row is paired with each cohort row of its loan, so a loan seen under
-two client ids contributes twice. The history is hash-partitioned on the loan
-once: the cohort aggregation (grouped by loan and client) and the join on the
-loan both reuse that partitioning, so the join adds no exchange of its own.
+two client ids contributes twice. Instead of joining the history to its own
+cohort aggregate (two shuffles of the history and a sort-merge join), the
+history is hash-partitioned on the loan once; a window per (loan, client)
+finds each pair's first month and a window per loan gathers the loan's
+distinct (client, first month) pairs, which every row then expands into its
+pairings. A loan has few client ids, so the expansion is bounded, and the
+group-by on (cohort, months on book) that follows combines map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provisio import config as C
@@ -24,9 +28,13 @@ def loan_cohort(history: DataFrame) -> DataFrame:
 
 def _pairs(history: DataFrame) -> DataFrame:
     h = history.select(C.LOAN, C.CLIENT, C.MONTH, C.DPD).repartition(C.LOAN)
-    cohort = loan_cohort(h).select(C.LOAN, F.col("DISBURSEMENT_MONTH").alias("COHORT"))
-    return (h.join(cohort, C.LOAN, "inner")
-            .select(C.LOAN, C.DPD, "COHORT", (F.col(C.MONTH) - F.col("COHORT")).alias("MOB")))
+    first = F.min(C.MONTH).over(Window.partitionBy(C.LOAN, C.CLIENT))
+    h = h.withColumn("_first", first)
+    cohorts = F.collect_set(F.struct(F.col(C.CLIENT).alias("c"), F.col("_first").alias("m"))).over(
+        Window.partitionBy(C.LOAN))
+    paired = h.withColumn("_cohorts", cohorts).select(C.LOAN, C.MONTH, C.DPD, F.explode("_cohorts").alias("_p"))
+    return paired.select(C.LOAN, C.DPD, F.col("_p.m").alias("COHORT"),
+                         (F.col(C.MONTH) - F.col("_p.m")).alias("MOB"))
 
 
 def _finish(grouped: DataFrame) -> DataFrame:
