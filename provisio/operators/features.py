@@ -89,18 +89,22 @@ def derived_features(imputed: DataFrame, ratio_median: float | None = None) -> D
 def learn_levels(apps: DataFrame, columns=C.CATEGORICAL_FEATURES, max_levels: int = 1000) -> dict:
     """Distinct non-NULL values of each column, sorted by Unicode code point.
 
-    Values are compared exactly (case, spaces and accents matter). More than
-    ``max_levels`` levels fails the job rather than widening the model without
-    bound.
+    Values are compared exactly (case, spaces and accents matter). One
+    distinct pass covers all columns; more than ``max_levels`` levels in a
+    column fails the job rather than widening the model without bound.
     """
-    out = {}
-    for c in columns:
-        distinct = apps.select(F.col(c)).filter(F.col(c).isNotNull()).distinct()
-        rows = distinct.limit(max_levels + 1).collect()
-        if len(rows) > max_levels:
-            raise TooManyLevelsError(f"{c} has more than {max_levels} levels")
-        out[c] = sorted(r[0] for r in rows)
-    return out
+    columns = list(columns)
+    stacked = apps.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in columns])))
+    distinct = stacked.filter(F.col("level").isNotNull()).distinct()
+    counts = {r["col"]: r["n"] for r in distinct.groupBy("col").agg(F.count(F.lit(1)).alias("n")).collect()}
+    too_many = [c for c, n in counts.items() if n > max_levels]
+    if too_many:
+        raise TooManyLevelsError(f"{', '.join(too_many)} has more than {max_levels} levels")
+    out = {c: [] for c in columns}
+    for r in distinct.collect():
+        out[r["col"]].append(r["level"])
+    return {c: sorted(v) for c, v in out.items()}
 
 
 def one_hot_columns(levels: dict) -> list:

@@ -42,13 +42,19 @@ def input_validation(spark: SparkSession, apps: DataFrame, history: DataFrame) -
 
     repeated = (history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.sum(F.col("n") - 1)).first()[0] or 0)
+    # One pass per loan-month feeds three checks: conflicting DPD values, NULL DPD, and (rolled
+    # up to the loan) loans seen under several client ids.
     months = history.groupBy(C.LOAN, C.MONTH).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.count_distinct(C.DPD) + F.max(F.col(C.DPD).isNull().cast("int"))).alias("values"))
-    conflicting = months.filter(F.col("values") >= 2).agg(F.sum("n")).first()[0] or 0
-    null_dpd = history.filter(F.col(C.DPD).isNull()).count()
-    loans = history.groupBy(C.LOAN).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(C.CLIENT).alias("clients"))
-    many = loans.filter(F.col("clients") >= 2).agg(F.sum("n")).first()[0] or 0
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(C.DPD).isNull()).alias("nulls"),
+        (F.count_distinct(C.DPD) + F.max(F.col(C.DPD).isNull().cast("int"))).alias("values"),
+        F.collect_set(C.CLIENT).alias("clients"))
+    loans = months.groupBy(C.LOAN).agg(
+        F.sum("n").alias("n"), F.sum("nulls").alias("nulls"),
+        F.sum(F.when(F.col("values") >= 2, F.col("n")).otherwise(0)).alias("conflicting"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("clients")))).alias("clients"))
+    lv = loans.agg(F.sum("nulls").alias("null_dpd"), F.sum("conflicting").alias("conflicting"),
+                   F.sum(F.when(F.col("clients") >= 2, F.col("n")).otherwise(0)).alias("many")).first()
+    conflicting, null_dpd, many = lv["conflicting"] or 0, lv["null_dpd"] or 0, lv["many"] or 0
     per_client = history.groupBy(C.CLIENT).agg(F.count(F.lit(1)).alias("n"))
     orphan = per_client.join(apps.select(C.CLIENT), C.CLIENT, "left_anti").agg(F.sum("n")).first()[0] or 0
 
