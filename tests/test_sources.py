@@ -55,6 +55,7 @@ def test_parquet_round_trip_and_nan_as_null(spark, scratch):
 
 def test_optional_history(spark, scratch):
     assert tables.read_optional_history(spark, os.path.join(scratch, "absent.parquet")) is None
+    # A deliberately corrupt file, made up for the test: any read error but a missing path must raise.
     broken = os.path.join(scratch, "broken.parquet")
     os.makedirs(broken)
     _write(os.path.join(broken, "part-0.parquet"), "not parquet")
