@@ -11,6 +11,7 @@ from provisio.llm.line_dedup import remove_repeated_lines
 from provisio.llm.near_copies import near_copies
 from provisio.llm.near_vectors import near_vectors
 from provisio.llm.packing import pack
+from provisio.llm.segmentation import sample_segmentations
 from provisio.llm.sharding import hilbert_shards
 from provisio.llm.store import read_table
 from provisio.llm.token_counts import length_histogram
@@ -46,6 +47,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct random segmentations of each document."""
+    return sample_segmentations(read_table(spark, folder, "documents"), samples=2)
+
+
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens for every context limit."""
     return length_histogram(read_table(spark, folder, "documents"))
