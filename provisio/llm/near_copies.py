@@ -39,9 +39,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     digest = F.when(text_col.isNull(), F.col("node").cast("string")).otherwise(F.sha2(text_col, 256))
     copies = stored(rows.select("node", digest.alias("digest"), key_col.alias("key")))
     groups = stored(copies.groupBy("digest").agg(F.min("node").alias("first")))
-    texts = rows.select("node", text_col.alias("text")).join(groups.select(F.col("first").alias("node")), "node", "left_semi")
-
-    members = stored(texts.mapInPandas(_banded(width, bands, band_registers), "node long, bytes long, bucket long"))
+    signed = stored(rows.select("node", text_col.alias("text")).mapInPandas(
+        _banded(width, bands, band_registers), "node long, bytes long, buckets array<long>"))
+    members = signed.join(groups.select(F.col("first").alias("node")), "node", "left_semi").select("node", "bytes", F.explode("buckets").alias("bucket"))
     tiles = tiled(members, rows=256, megabytes=8).select("node", "bucket", "low", "high", "part")
     compared = (stored(tiles).join(rows.select("node", text_col.alias("text")), "node")
                 .groupBy("bucket", "low", "high").applyInArrow(_linked(width, similarity), "a long, b long"))
@@ -70,9 +70,9 @@ def _banded(width: int, bands: int, band_registers: int):
                 powers = np.full(band_registers, 0x9E3779B97F4A7C15, dtype=np.uint64)
                 buckets = (signature * np.multiply.accumulate(powers)).sum(axis=2, dtype=np.uint64)
                 buckets = buckets * np.uint64(64) + np.arange(bands, dtype=np.uint64)
-                yield pd.DataFrame({"node": np.repeat(part["node"].to_numpy()[filled], bands),
-                                    "bytes": np.repeat(part["text"].str.len().to_numpy()[filled].astype(np.int64), bands),
-                                    "bucket": buckets.reshape(-1).view(np.int64)})
+                yield pd.DataFrame({"node": part["node"].to_numpy()[filled],
+                                    "bytes": part["text"].str.len().to_numpy()[filled].astype(np.int64),
+                                    "buckets": list(buckets.view(np.int64))})
 
     return run
 
