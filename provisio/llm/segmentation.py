@@ -100,7 +100,7 @@ def lattice(model: str) -> Lattice:
 
 
 def sampled_paths(starts: np.ndarray, table: tuple[np.ndarray, ...], samples: int, random: np.random.Generator):
-    """Up to ``samples`` distinct edge paths through lattices in a row, with log probability and inclusion score.
+    """Up to ``samples`` distinct edge paths through lattices in a row, with log probability and log inclusion score.
 
     Every path has its log probability perturbed by Gumbel noise, and the paths with the largest
     values are a sample without replacement (Kool et al., ICML 2019). They are found best first: a
@@ -155,7 +155,12 @@ def sampled_paths(starts: np.ndarray, table: tuple[np.ndarray, ...], samples: in
             node = int(np.ceil(reach[path[place]]) - 1)
             heapq.heappush(queue, (float(lows[i]), serial, path[:place], bars, node, int(ends[place - 1] if place else 0) + 1))
     limit = -queue[0][0] if queue else -np.inf
-    return [(path, likely, 1.0 if limit == -np.inf else -float(np.expm1(-exp(min(700.0, likely - limit))))) for path, likely, _ in found]
+    return [(path, likely, _log_exceeds(likely - limit)) for path, likely, _ in found]
+
+
+def _log_exceeds(x: float) -> float:
+    """Logarithm of the probability that Gumbel noise around ``x`` exceeds 0; near ``x`` itself where that is tiny."""
+    return x if x < -30 else log(-np.expm1(-exp(min(x, 700.0))))
 
 
 def sample_segmentations(docs: DataFrame, key: str = "doc_id", text: str = "text", samples: int = 2, seed: int = 0,
@@ -163,8 +168,8 @@ def sample_segmentations(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Up to ``samples`` distinct random segmentations of every whole text, drawn without replacement.
 
     Returns a row for each: the key, ``sample`` (from 1, largest perturbed probability first),
-    ``ids`` (piece ids, which decode to the text), ``log_probability`` and ``inclusion``, the
-    probability with which the search takes this segmentation. The key and ``seed`` decide the
+    ``ids`` (piece ids, which decode to the text), ``log_probability`` and ``log_inclusion``,
+    the logarithm of the probability with which the search takes this segmentation. The key and ``seed`` decide the
     draw, so a row comes out alike wherever it is computed. A text with fewer segmentations gives
     fewer rows; null and empty texts give one without ids. ``model`` is a SentencePiece file, by
     default the BPE model with byte fallback in the folder that TOKENIZER_DIR names.
@@ -186,9 +191,9 @@ def sample_segmentations(docs: DataFrame, key: str = "doc_id", text: str = "text
                     paths = sampled_paths(starts, table, samples, random)
                     out += [(name, i + 1, words.ids(pieces[edges]), likely, inclusion) for i, (edges, likely, inclusion) in enumerate(paths)]
                     del table, pieces
-                yield pd.DataFrame(out, columns=["key", "sample", "ids", "log_probability", "inclusion"])
+                yield pd.DataFrame(out, columns=["key", "sample", "ids", "log_probability", "log_inclusion"])
 
     key_type = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-            .mapInPandas(sampled, "key string, sample int, ids array<int>, log_probability double, inclusion double")
-            .select(F.col("key").cast(key_type).alias(key), "sample", "ids", "log_probability", "inclusion"))
+            .mapInPandas(sampled, "key string, sample int, ids array<int>, log_probability double, log_inclusion double")
+            .select(F.col("key").cast(key_type).alias(key), "sample", "ids", "log_probability", "log_inclusion"))
