@@ -86,24 +86,23 @@ def derived_features(imputed: DataFrame, ratio_median: float | None = None) -> D
     return imputed.select(C.CLIENT, *derived_columns(cols, ratio_median))
 
 
-def learn_levels(apps: DataFrame, columns=C.CATEGORICAL_FEATURES, max_levels: int = 1000) -> dict:
+def learn_levels(apps: DataFrame, columns=C.CATEGORICAL_FEATURES, max_levels: int | None = None) -> dict:
     """Distinct non-NULL values of each column, sorted by Unicode code point.
 
     Values are compared exactly (case, spaces and accents matter). One
-    distinct pass covers all columns; more than ``max_levels`` levels in a
-    column fails the job rather than widening the model without bound.
+    distinct pass covers all columns. There is no limit unless ``max_levels``
+    is given; a column with more levels then fails the job.
     """
     columns = list(columns)
     stacked = apps.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in columns])))
     distinct = stacked.filter(F.col("level").isNotNull()).distinct()
-    counts = {r["col"]: r["n"] for r in distinct.groupBy("col").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = [c for c, n in counts.items() if n > max_levels]
-    if too_many:
-        raise TooManyLevelsError(f"{', '.join(too_many)} has more than {max_levels} levels")
     out = {c: [] for c in columns}
     for r in distinct.collect():
         out[r["col"]].append(r["level"])
+    too_many = [c for c, levels in out.items() if max_levels is not None and len(levels) > max_levels]
+    if too_many:
+        raise TooManyLevelsError(f"{', '.join(too_many)} has more than {max_levels} levels")
     return {c: sorted(v) for c, v in out.items()}
 
 
@@ -129,7 +128,7 @@ def one_hot_long(apps: DataFrame, levels: dict | None = None) -> DataFrame:
     return apps.select(C.CLIENT, F.inline(F.array(*items)))
 
 
-def learn_spec(apps: DataFrame, exact: bool = True, max_levels: int = 1000) -> FeatureSpec:
+def learn_spec(apps: DataFrame, exact: bool = True, max_levels: int | None = None) -> FeatureSpec:
     """Learn medians, the ratio median and category levels over all applications."""
     medians = learn_medians(apps, C.NUMERIC_FEATURES, exact)
     imputed = apps.select(*impute_columns(apps, medians))

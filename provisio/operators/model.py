@@ -106,13 +106,11 @@ def _sum_rows():
     return run
 
 
-def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int, fan_in: int = 64) -> np.ndarray:
-    # One partial row per task. Past ``fan_in`` tasks the rows are shuffled
-    # onto ``fan_in`` tasks and summed again there, so the driver receives at
-    # most ``fan_in`` small vectors however many partitions the data has.
+def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int) -> np.ndarray:
+    # One partial row per task. The rows are summed again on far fewer tasks, so
+    # the driver receives few small vectors however many partitions the data has.
     parts = prepared.mapInPandas(_partials(theta, d), "v array<double>")
-    if partitions > fan_in:
-        parts = parts.repartition(fan_in).mapInPandas(_sum_rows(), "v array<double>")
+    parts = parts.repartition(max(1, round(partitions ** 0.5))).mapInPandas(_sum_rows(), "v array<double>")
     return np.sum([np.asarray(r["v"], dtype=float) for r in parts.collect()], axis=0)
 
 

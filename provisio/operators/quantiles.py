@@ -33,15 +33,13 @@ def _values(df: DataFrame, c: str):
     return F.when(~F.isnan(x), x)
 
 
-def exact_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty: bool = False,
-                  small_rows: int = 1_000_000) -> dict:
+def exact_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty: bool = False) -> dict:
     """Exact median of each column over its non-NULL, non-NaN values.
 
     An even count gives the mean of the two middle values. Returns
     {column: median or None}; with ``fail_on_empty`` an all-missing column
-    raises ``EmptyColumnError`` naming it. Up to ``small_rows`` values per
-    column, ``median``'s single buffer is small and is used directly;
-    above that the bracketing passes keep every buffer small.
+    raises ``EmptyColumnError`` naming it. An approximate bracket around the
+    middle is counted exactly, so no buffer holds a whole column.
     """
     columns = list(columns)
     if not columns:
@@ -52,11 +50,7 @@ def exact_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty:
     if empty and fail_on_empty:
         raise EmptyColumnError(f"no values to take a median of in column(s) {', '.join(empty)}")
     out = {c: None for c in empty}
-    small = [c for c in columns if 0 < n[c] <= small_rows]
-    if small:
-        row = df.agg(*[F.median(_values(df, c)).alias(f"m{i}") for i, c in enumerate(small)]).first()
-        out.update({c: row[f"m{i}"] for i, c in enumerate(small)})
-    live = [c for c in columns if n[c] > small_rows]
+    live = [c for c in columns if n[c] > 0]
     if not live:
         return out
     eps = 3.0 / accuracy

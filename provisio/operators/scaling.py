@@ -34,16 +34,15 @@ def fit_standardizer(train: DataFrame, columns: list) -> Standardizer:
     return Standardizer(list(columns), means, scales)
 
 
-def class_weights(train: DataFrame, label: str = C.LABEL) -> DataFrame:
+def class_weights(train: DataFrame, label: str = C.LABEL, classes: int = 2) -> DataFrame:
     """Balanced weights n_train / (classes · rows of the class), one row per label value.
 
-    Weighted this way every class carries the same total weight and the
-    weights sum to n_train.
+    ``classes`` is how many values the label can have, also where some are
+    absent. Weighted this way every class carries the same total weight.
     """
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("ROWS"))
     return counts.select(
-        F.col(label).alias(label), "ROWS",
-        (F.sum("ROWS").over(_all()) / (F.count(F.lit(1)).over(_all()) * F.col("ROWS"))).alias("WEIGHT"))
+        F.col(label).alias(label), "ROWS", (F.sum("ROWS").over(_all()) / (F.lit(classes) * F.col("ROWS"))).alias("WEIGHT"))
 
 
 def _all() -> Window:
@@ -51,9 +50,6 @@ def _all() -> Window:
     return Window.partitionBy(F.lit(0))
 
 
-def class_weight_map(train: DataFrame, label: str = C.LABEL, max_classes: int = 100) -> dict:
+def class_weight_map(train: DataFrame, label: str = C.LABEL) -> dict:
     """{label value: weight} for building a weight column without a join."""
-    rows = class_weights(train, label).limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(f"{label} has more than {max_classes} classes")
-    return {r[label]: r["WEIGHT"] for r in rows}
+    return {r[label]: r["WEIGHT"] for r in class_weights(train, label).collect()}

@@ -56,14 +56,15 @@ def vintage(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD) -> DataFrame
     return _finish(g)
 
 
-def approx_vintage(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD, rsd: float = 0.01) -> DataFrame:
-    """The vintage table with HyperLogLog++ loan counts (relative s.d. ``rsd``).
+def approx_vintage(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD, lg_k: int = 14) -> DataFrame:
+    """The vintage table with loan counts from HyperLogLog sketches of ``2**lg_k`` registers.
 
     Distinct counting is the expensive part of the vintage table; a sketch per
-    group merges map-side and keeps memory per group fixed. ``DEFAULT_COUNT``
+    group merges map-side and keeps memory per group fixed. Small groups are
+    counted exactly; the relative error of large ones is about 0.8%. ``DEFAULT_COUNT``
     stays exact.
     """
     g = _pairs(history).groupBy("COHORT", "MOB").agg(
-        F.greatest(F.approx_count_distinct(C.LOAN, rsd), F.lit(1)).alias("TOTAL_LOANS"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(C.LOAN, lg_k)).alias("TOTAL_LOANS"),
         F.count_if(F.col(C.DPD) > impaired_dpd).alias("DEFAULT_COUNT"))
     return _finish(g)

@@ -84,7 +84,8 @@ def input_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.input_profile(spark, _apps(spark, folder), _history(spark, folder))
+    apps, history = (spark.read.parquet(tables.table_path(folder, t)) for t in ("application_train", "pos_cash_balance"))
+    return reports.input_profile(spark, apps, history)
 
 
 def datamart_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +174,8 @@ def restage_after_merge(spark: SparkSession, folder: str) -> DataFrame:
 def feed_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily feed delivery counts, maintained by a checkpointed stream over the feed files."""
     from provisio.streaming.feed_stream import run_feed_arrivals
-    return run_feed_arrivals(spark, folder)
+    from provisio.streaming.staging_stream import stream_path
+    return run_feed_arrivals(spark, stream_path(folder, "pos_cash_feed"))
 
 
 def streaming_client_stage(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _sink(spark: SparkSession, root: str, table: str):
 
 
 def start_feed_streams(spark: SparkSession, source: str, checkpoint: str, glob: str | None = None,
-                       files_per_batch: int | None = 1, trigger_once: bool = True):
+                       files_per_batch: int | None = None, trigger_once: bool = True):
     reader = spark.readStream.schema(FEED)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -67,11 +67,11 @@ def daily_table(spark: SparkSession, checkpoint: str) -> DataFrame:
                     "NEW_MONTH_ROWS", "ARREARS_90_ROWS").orderBy("DAY"))
 
 
-def run_feed_arrivals(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                      glob: str | None = "pos_cash_feed.parquet") -> DataFrame:
-    """Stream the feed file(s) in ``folder`` to the end and return the daily table."""
+def run_feed_arrivals(spark: SparkSession, source: str, checkpoint: str | None = None,
+                      glob: str | None = None) -> DataFrame:
+    """Stream the feed files that ``source`` matches to the end and return the daily table."""
     checkpoint = checkpoint or default_checkpoint(spark, "feed-arrivals")
-    for q in start_feed_streams(spark, folder, checkpoint, glob):
+    for q in start_feed_streams(spark, source, checkpoint, glob):
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()

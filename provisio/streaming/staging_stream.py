@@ -35,6 +35,14 @@ STAGED_SCHEMA = ("SK_ID_CURR bigint, SK_ID_PREV bigint, MONTHS_BALANCE bigint, S
 CLIENT_SCHEMA = "SK_ID_CURR bigint, CURRENT_STAGE int, MAX_DPD bigint, NUM_LOANS bigint"
 
 
+def stream_path(folder: str, table: str) -> str:
+    """A pattern that matches only ``<table>.parquet``, be it one file or a folder of part files.
+
+    A stream reads a folder or a pattern, but not the plain path of a single file.
+    """
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def default_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh checkpoint folder for ``name`` under the session's shared checkpoint location."""
     base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
@@ -100,7 +108,7 @@ def client_table(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def run_staging_stream(spark: SparkSession, source: str, checkpoint: str | None = None,
-                       glob: str | None = None, files_per_batch: int | None = 1) -> str:
+                       glob: str | None = None, files_per_batch: int | None = None) -> str:
     """Run the stream over what is in ``source`` now and return its checkpoint folder."""
     checkpoint = checkpoint or default_checkpoint(spark, "staging-stream")
     q = start_staging_stream(spark, source, checkpoint, glob, files_per_batch, trigger_once=True)
@@ -112,11 +120,11 @@ def run_staging_stream(spark: SparkSession, source: str, checkpoint: str | None
 
 def run_client_stage_stream(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Stream ``pos_cash_balance.parquet`` in ``folder`` and return the maintained client table."""
-    cp = run_staging_stream(spark, folder, checkpoint, glob="pos_cash_balance.parquet")
+    cp = run_staging_stream(spark, stream_path(folder, "pos_cash_balance"), checkpoint)
     return client_table(spark, cp)
 
 
 def run_monthly_stage_stream(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Stream ``pos_cash_balance.parquet`` in ``folder`` and return the maintained staged table."""
-    cp = run_staging_stream(spark, folder, checkpoint, glob="pos_cash_balance.parquet")
+    cp = run_staging_stream(spark, stream_path(folder, "pos_cash_balance"), checkpoint)
     return staged_table(spark, cp)

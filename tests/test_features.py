@@ -21,7 +21,7 @@ def test_bracketed_median_matches_numpy(spark, n):
     vals = [float(rnd.choice([0, 0, 0, 1, 2, rnd.randint(0, 50), rnd.random() * 1e6])) for _ in range(n)]
     rows = [(v,) for v in vals] + [(None,), (float("nan"),)]
     df = spark.createDataFrame(rows, "x double").repartition(5)
-    got = quantiles.exact_medians(df, ["x"], small_rows=0, accuracy=200)["x"]
+    got = quantiles.exact_medians(df, ["x"], accuracy=200)["x"]
     assert got == pytest.approx(float(np.median(vals)), rel=1e-12)
 
 

@@ -87,3 +87,14 @@ def test_partitioning_does_not_change_staging(spark):
     a = sorted(map(tuple, staging.monthly_stage(df).collect()), key=str)
     b = sorted(map(tuple, staging.monthly_stage(df.repartition(7)).collect()), key=str)
     assert a == b
+
+
+def test_approximate_vintage_is_within_five_percent(spark, data_dir):
+    from provisio.operators import vintage
+    from provisio.sources import tables
+
+    history = tables.read_history(spark, f"{data_dir}/sf0.01/pos_cash_balance.parquet")
+    exact = {(r["COHORT"], r["MOB"]): r["TOTAL_LOANS"] for r in vintage.vintage(history).collect()}
+    for r in vintage.approx_vintage(history).collect():
+        want = exact[r["COHORT"], r["MOB"]]
+        assert abs(r["TOTAL_LOANS"] - want) <= 0.05 * want

@@ -3,6 +3,7 @@
 import os
 
 from provisio.operators import staging
+from provisio.plans import jobs
 from provisio.sources import tables
 from provisio.streaming import feed_stream, staging_stream
 
@@ -46,3 +47,17 @@ def test_feed_stream_counts_late_rows(spark, data_dir, scratch):
                  F.count_if(F.col("MONTHS_BALANCE") == 0).alias("NEW_MONTH_ROWS"),
                  F.count_if(F.col("SK_DPD") > 90).alias("ARREARS_90_ROWS")).collect())
     assert _sorted(got) == _sorted(want)
+
+
+def test_registered_streams_read_single_files_and_folders(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("pos_cash_balance", "pos_cash_feed"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = staging.client_stage(staging.monthly_stage(tables.read_history(spark, f"{source}/pos_cash_balance.parquet")))
+    days = None
+    for folder in (source, scratch):
+        got = staging_stream.run_client_stage_stream(spark, folder)
+        assert _sorted(got.collect()) == _sorted(want.select(*got.columns).collect())
+        arrived = _sorted(jobs.feed_arrivals_by_day(spark, folder).collect())
+        assert arrived and arrived == (days or arrived)
+        days = arrived
