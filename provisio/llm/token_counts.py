@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from provisio.llm.store import stored
 from provisio.llm.tokens import tokenizer_file, word_ids
 
 _BLOCK = 1024
@@ -28,9 +29,10 @@ def length_histogram(docs: DataFrame, text: str = "text", tokenizer: str | None
         encoder = word_ids(path)
         return texts.map(lambda value: len(encoder.of(value)) // 2).astype("int64")
 
-    counts = (docs.select(token_count(F.col(text)).alias("length")).groupBy("length")
-              .agg(F.count(F.lit(1)).alias("documents"))
-              .withColumn("block", F.floor(F.col("length") / _BLOCK)))
+    # Stored, as it is read twice below and texts should be encoded once.
+    counts = stored(docs.select(token_count(F.col(text)).alias("length")).groupBy("length")
+                    .agg(F.count(F.lit(1)).alias("documents"))
+                    .withColumn("block", F.floor(F.col("length") / _BLOCK)))
     # Suffix sums in two steps: over blocks of lengths, then over the at most 1,024 lengths of a block.
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("length")).alias("t"))
