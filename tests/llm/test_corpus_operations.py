@@ -135,7 +135,7 @@ def test_fingerprints(odd):
 
 
 def test_segmentations_decode_to_the_text(odd):
-    processor = segmentation.lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).processor
+    processor = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).processor
     texts = {r["doc_id"]: r["text"] for r in odd.where("doc_id > 5").collect()}
     found = defaultdict(list)
     for r in segmentation.sample_segmentations(odd.where("doc_id > 5"), samples=3).collect():
@@ -144,6 +144,23 @@ def test_segmentations_decode_to_the_text(odd):
     assert set(found) == set(texts) and all(len(set(ids)) == len(ids) for ids in found.values()) and len(found[6]) == 3
 
 
+def test_segmentations_are_drawn_by_their_probability():
+    table = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).lattices(["▁the"])
+
+    def paths(node):
+        if node < 0:
+            return {(): 1.0}
+        edges = range(table.first[node], table.first[node + 1])
+        return {(edge, *rest): table.chance[edge] * chance for edge in edges for rest, chance in paths(table.following[edge]).items()}
+
+    chances, draws = paths(table.starts[0]), 20_000
+    found = segmentation.sampled_paths([table.starts] * draws, mixed(np.arange(draws, dtype=np.uint64)), table, 2)
+    taken = [Counter(tuple(row[turn][0].tolist()) for row in found) for turn in range(2)]
+    for path, chance in chances.items():
+        second = sum(other * chance / (1 - other) for name, other in chances.items() if name != path)
+        assert abs(taken[0][path] / draws - chance) < 0.015 and abs(taken[1][path] / draws - second) < 0.015
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "text"), ("a/b/d/NOTICE", "All rights reserved"), ("a/b/d/e", None),
