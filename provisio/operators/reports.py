@@ -49,14 +49,17 @@ def score_bands(results: DataFrame, bands=C.SCORE_BANDS) -> DataFrame:
     return results.select(C.CLIENT, "SCORE", score_band(F.col("SCORE"), bands).alias("Score_Band"))
 
 
+def loss_by_band_and_stage(results: DataFrame, bands=C.SCORE_BANDS) -> DataFrame:
+    """Clients and unrounded EAD and ECL of every score band and stage that occur together."""
+    return results.groupBy(score_band(F.col("SCORE"), bands).alias("Score_Band"), F.col("IFRS9_STAGE").cast("int").alias("IFRS9_STAGE")).agg(
+        F.count(F.lit(1)).alias("NUM_CLIENTS"), F.sum("EAD").alias("TOTAL_EAD"), F.sum("ECL").alias("TOTAL_ECL"))
+
+
 def booking_profile(results: DataFrame, bands=C.SCORE_BANDS) -> DataFrame:
     """By band and stage: clients, EAD and ECL (0 places); bands sort as strings."""
-    g = results.groupBy(score_band(F.col("SCORE"), bands).alias("Score_Band"),
-                        F.col("IFRS9_STAGE").alias("Stage")).agg(
-        F.count(F.lit(1)).alias("Num_Clients"), F.sum("EAD").alias("_ead"), F.sum("ECL").alias("_ecl"))
-    return g.select("Score_Band", F.col("Stage").cast("int").alias("Stage"), "Num_Clients",
-                    round_half_up("_ead", 0).alias("Total_EAD"),
-                    round_half_up("_ecl", 0).alias("Total_ECL")).orderBy("Score_Band", "Stage")
+    return loss_by_band_and_stage(results, bands).select(
+        "Score_Band", F.col("IFRS9_STAGE").alias("Stage"), F.col("NUM_CLIENTS").alias("Num_Clients"),
+        round_half_up("TOTAL_EAD", 0).alias("Total_EAD"), round_half_up("TOTAL_ECL", 0).alias("Total_ECL")).orderBy("Score_Band", "Stage")
 
 
 def score_range(results: DataFrame) -> DataFrame:

@@ -83,6 +83,37 @@ def stage_as_of(history: DataFrame, as_of: int = -6, **rules) -> DataFrame:
                       "CURRENT_STAGE", "MAX_DPD", "NUM_LOANS")
 
 
+def stage_as_of_series(history: DataFrame, first: int = -12, last: int = 0, **rules) -> DataFrame:
+    """``stage_as_of`` for every reporting month from ``first`` to ``last``, staging the history once.
+
+    A row's previous DPD and stage don't depend on later rows, so only a loan's latest month
+    changes with the reporting month: a month is the latest until the loan's next one.
+    """
+    later = Window.partitionBy(C.LOAN).orderBy(C.MONTH).rangeBetween(1, Window.unboundedFollowing)
+    begin = F.greatest(F.col(C.MONTH), F.lit(first).cast("bigint"))
+    end = F.least(F.min(C.MONTH).over(later) - 1, F.lit(last).cast("bigint"))
+    latest = monthly_stage(history, **rules).withColumn("_begin", begin).withColumn("_end", end).filter("_begin <= _end")
+    return (latest.withColumn("AS_OF", F.explode(F.sequence("_begin", "_end")))
+            .groupBy(C.CLIENT, "AS_OF")
+            .agg(F.max("IFRS9_STAGE").cast("int").alias("CURRENT_STAGE"), F.max(C.DPD).alias("MAX_DPD"),
+                 F.count_distinct(C.LOAN).alias("NUM_LOANS")))
+
+
+def observed_default_rate(history: DataFrame, months: int = 12, last: int = 0,
+                          impaired_dpd: int = C.IMPAIRED_DPD, **rules) -> DataFrame:
+    """Per month and stage: loans, and those over ``impaired_dpd`` within the next ``months`` months.
+
+    Covers the months that have so many after them up to ``last``. A loan counts once a month, in
+    its highest stage there; one without later rows counts as not defaulted.
+    """
+    loans = monthly_stage(history, **rules).groupBy(C.LOAN, C.MONTH).agg(
+        F.max("IFRS9_STAGE").cast("int").alias("IFRS9_STAGE"), F.max(C.DPD).alias("_dpd"))
+    ahead = F.max("_dpd").over(Window.partitionBy(C.LOAN).orderBy(C.MONTH).rangeBetween(1, months))
+    counted = loans.withColumn("_ahead", ahead).filter(F.col(C.MONTH) <= last - months).groupBy(C.MONTH, "IFRS9_STAGE").agg(
+        F.count(F.lit(1)).alias("LOANS"), F.count_if(F.col("_ahead") > impaired_dpd).alias("DEFAULTED"))
+    return counted.withColumn("DEFAULT_RATE_PCT", F.lit(100.0) * F.col("DEFAULTED") / F.col("LOANS"))
+
+
 def stage_migration(history: DataFrame, **rules) -> DataFrame:
     """Counts of loan rows moving from one stage to another, per month.
 

@@ -175,3 +175,13 @@ def pd_density(scored: DataFrame, pd_col: str = "PD", label: str = C.LABEL, bins
     return out.select(label, "BIN", "LO", "HI", "COUNT",
                       (F.col("COUNT") / (F.col("rows") * (F.col("HI") - F.col("LO")))).alias("DENSITY")
                       ).orderBy(label, "BIN")
+
+
+def calibration(scored: DataFrame, pd_col: str = "PD", label: str = C.LABEL, buckets: int = C.PSI_BUCKETS) -> DataFrame:
+    """Mean PD against the observed default rate in equal-width bins of PD, empty bins included."""
+    bins = scored.sparkSession.range(buckets).select(F.col("id").cast("int").alias("BIN"))
+    counted = scored.groupBy(bin_index(F.col(pd_col), psi_edges(buckets)).alias("BIN")).agg(
+        F.count(F.lit(1)).alias("CLIENTS"), F.count_if(F.col(label) == 1).alias("DEFAULTS"), F.avg(pd_col).alias("MEAN_PD"))
+    return (bins.join(counted, "BIN", "left").na.fill(0, ["CLIENTS", "DEFAULTS"])
+            .withColumn("DEFAULT_RATE", F.try_divide(F.col("DEFAULTS").cast("double"), F.col("CLIENTS")))
+            .withColumn("GAP", F.col("MEAN_PD") - F.col("DEFAULT_RATE")).orderBy("BIN"))

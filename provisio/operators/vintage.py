@@ -68,3 +68,27 @@ def approx_vintage(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD, lg_k:
         F.hll_sketch_estimate(F.hll_sketch_agg(C.LOAN, lg_k)).alias("TOTAL_LOANS"),
         F.count_if(F.col(C.DPD) > impaired_dpd).alias("DEFAULT_COUNT"))
     return _finish(g)
+
+
+def cumulative_vintage(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD) -> DataFrame:
+    """Per cohort and month on book: the share of the cohort's loans ever over ``impaired_dpd`` so far.
+
+    A loan's cohort is its first month under any client. All months on book that a loan of the
+    cohort reaches are present, and cured or ended loans stay in. The history is reduced to a row
+    per loan, then to a row per cohort and month of first default.
+    """
+    loans = history.groupBy(C.LOAN).agg(
+        F.min(C.MONTH).alias("COHORT"), F.max(C.MONTH).alias("_last"),
+        F.min(F.when(F.col(C.DPD) > impaired_dpd, F.col(C.MONTH))).alias("_default"))
+    counts = loans.groupBy("COHORT", (F.col("_default") - F.col("COHORT")).alias("_mob")).agg(
+        F.count(F.lit(1)).alias("_loans"), F.max(F.col("_last") - F.col("COHORT")).alias("_reach"))
+    # A cohort has at most one entry per month of the history.
+    cohorts = counts.groupBy("COHORT").agg(
+        F.sum("_loans").alias("COHORT_LOANS"), F.max("_reach").alias("_reach"),
+        F.collect_list(F.struct("_mob", "_loans")).alias("_defaults"))
+    months = cohorts.withColumn("MOB", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_reach"))))
+    so_far = F.aggregate("_defaults", F.lit(0).cast("bigint"),
+                         lambda total, d: total + F.when(d["_mob"] <= F.col("MOB"), d["_loans"]).otherwise(0))
+    return (months.select("COHORT", "MOB", "COHORT_LOANS", so_far.alias("CUM_DEFAULTS"))
+            .withColumn("CUM_DEFAULT_RATE_PCT", F.lit(100.0) * F.col("CUM_DEFAULTS") / F.col("COHORT_LOANS"))
+            .orderBy("COHORT", "MOB"))

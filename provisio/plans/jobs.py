@@ -14,7 +14,7 @@ from provisio import config as C
 from provisio.operators import exposure as exposure_ops
 from provisio.operators import feed as feed_ops
 from provisio.operators import features, loss, quality, reports, staging, vintage as vintage_ops
-from provisio.operators import split
+from provisio.operators import split, validation
 from provisio.plans import ecl_run, model_run, refresh
 from provisio.sources import tables
 from provisio.sources.store import TableStore
@@ -73,6 +73,21 @@ def stage_as_of(spark: SparkSession, folder: str, as_of: int = -6) -> DataFrame:
     return staging.stage_as_of(_history(spark, folder), as_of)
 
 
+def stage_as_of_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Client stages as known at each of the last thirteen reporting months."""
+    return staging.stage_as_of_series(_history(spark, folder))
+
+
+def observed_default_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loans of each month and stage went over 90 days past due within a year."""
+    return staging.observed_default_rate(_history(spark, folder))
+
+
+def cumulative_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each cohort's loans that ever defaulted, by month on book."""
+    return vintage_ops.cumulative_vintage(_history(spark, folder))
+
+
 def history_without_application(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_without_application(_apps(spark, folder), _history(spark, folder))
 
@@ -150,10 +165,45 @@ def pd_model_validation(spark: SparkSession, folder: str) -> DataFrame:
     return model_run.validation_metrics(fitted.scored)
 
 
+def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and scaling of the PD model, for audit."""
+    fitted = model_run.fit_pd(_apps(spark, folder))
+    fitted.scored.unpersist()
+    return model_run.coefficients(spark, fitted)
+
+
+def fitted_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC curve of the fitted PD on the test part."""
+    return validation.roc_curve(model_run.fit_pd(_apps(spark, folder)).scored.filter("IS_TEST"))
+
+
+def fitted_pd_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram density of the fitted PD per label, over all applications."""
+    return validation.pd_density(model_run.fit_pd(_apps(spark, folder)).scored)
+
+
+def pd_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted PD against the default rate observed on the test part."""
+    return validation.calibration(model_run.fit_pd(_apps(spark, folder)).scored.filter("IS_TEST"))
+
+
+def _full_run(spark: SparkSession, folder: str) -> ecl_run.RunOutputs:
+    return ecl_run.run_ecl(spark, tables.table_path(folder, "application_train"), tables.table_path(folder, "pos_cash_balance"))
+
+
+def ecl_run_key_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure, loss, coverage and validation metrics of the full run, in one row."""
+    return _full_run(spark, folder).key_results
+
+
+def ecl_by_band_and_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded exposure and loss of the full run by score band and stage."""
+    return reports.loss_by_band_and_stage(_full_run(spark, folder).results)
+
+
 def ecl_run_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """The full run with history; returns the written results table."""
-    return ecl_run.run_ecl(spark, tables.table_path(folder, "application_train"),
-                           tables.table_path(folder, "pos_cash_balance")).results
+    return _full_run(spark, folder).results
 
 
 # Feed -----------------------------------------------------------------------

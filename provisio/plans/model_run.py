@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provisio import config as C
@@ -46,6 +46,14 @@ def fit_pd(apps: DataFrame, test_share: float = C.TEST_SHARE, seed: int = C.SPLI
     return FittedModel(spec, scaler, weights, fitted, scored)
 
 
+def coefficients(spark: SparkSession, fitted: FittedModel) -> DataFrame:
+    """Intercept and one row per model input: its scaling and its coefficient on the scaled value."""
+    rows = [(0, "(intercept)", None, None, float(fitted.model.intercept))]
+    rows += [(i, name, float(mean), float(scale), float(value)) for i, (name, mean, scale, value) in enumerate(
+        zip(fitted.spec.names, fitted.scaler.means, fitted.scaler.scales, fitted.model.coefficients, strict=True), start=1)]
+    return spark.createDataFrame(rows, "FEATURE_INDEX int, FEATURE string, MEAN double, STD double, COEFFICIENT double")
+
+
 def validation_metrics(scored: DataFrame) -> DataFrame:
     """One row: split sizes, test defaults, AUC, Gini and Brier on test PD, PSI of train vs test."""
     test = scored.filter(F.col("IS_TEST"))

@@ -1,5 +1,6 @@
 """The full run with and without history, and the refresh jobs."""
 
+import math
 import os
 
 import pytest
@@ -27,6 +28,31 @@ def test_run_with_history(spark, data_dir):
                                                          "Severe Stress"]
 
 
+def test_fitted_model_outputs_agree(spark, data_dir):
+    """The audit table gives every PD of the run, and the chart data fit its validation metrics."""
+    folder = os.path.join(data_dir, "sf0.001")
+    results = ecl_run.run_ecl(spark, f"{folder}/application_train.parquet", f"{folder}/pos_cash_balance.parquet")
+    metrics, summary = results.metrics.first(), results.key_results.first()
+    assert summary.AUC == metrics.AUC and 0 <= summary.TOTAL_ECL <= 0.75 * summary.TOTAL_EAD
+
+    audit = {r.FEATURE: r for r in jobs.model_coefficients(spark, folder).collect()}
+    intercept = audit.pop("(intercept)").COEFFICIENT
+    logits = dict.fromkeys([r.SK_ID_CURR for r in results.results.collect()], intercept)
+    for r in jobs.feature_matrix(spark, folder).collect():
+        a = audit[r.FEATURE]
+        assert a.FEATURE_INDEX == r.FEATURE_INDEX
+        logits[r.SK_ID_CURR] += a.COEFFICIENT * (r.VALUE - a.MEAN) / a.STD
+    assert all(abs(1 / (1 + math.exp(-logits[r.SK_ID_CURR])) - r.PD) < 1e-6 for r in results.results.collect())
+
+    points = jobs.fitted_roc_curve(spark, folder).collect()
+    area = sum((b.FPR - a.FPR) * (a.TPR + b.TPR) / 2 for a, b in zip(points, points[1:]))
+    assert area == pytest.approx(metrics.AUC, abs=1e-6) and points[-1].FPR == points[-1].TPR == 1
+    bins = jobs.pd_calibration(spark, folder).collect()
+    assert [r.BIN for r in bins] == list(range(10))
+    assert (sum(r.CLIENTS for r in bins), sum(r.DEFAULTS for r in bins)) == (metrics.N_TEST, metrics.TEST_DEFAULTS)
+    assert all(r.MEAN_PD is None if not r.CLIENTS else r.BIN / 10 <= r.MEAN_PD <= (r.BIN + 1) / 10 for r in bins)
+
+
 def test_run_without_history(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     out = ecl_run.run_ecl(spark, f"{folder}/application_train.parquet", os.path.join(scratch, "none.parquet"))
