@@ -9,6 +9,8 @@ scan reads only those columns, and later projections prune further.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,19 +63,19 @@ def read_scenarios(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return read_table(spark, path, schemas.SCENARIOS, "stress_scenarios", fmt)
 
 
-def read_optional_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The history table, or None when its path does not exist.
+def read_optional_history(spark: SparkSession, path: str,
+                          read: Callable[..., DataFrame] = read_table) -> DataFrame | None:
+    """The history table as ``read`` returns it, or None when its path does not exist.
 
     Only a missing path selects the no-history branch; any other read problem
     (a corrupt file, a missing column, no permission) is raised.
     """
     try:
-        df = spark.read.format(fmt).load(path)
+        return read(spark, path, schemas.HISTORY, "pos_cash_balance")
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return conform(df, schemas.HISTORY, "pos_cash_balance")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -53,6 +53,20 @@ def test_fitted_model_outputs_agree(spark, data_dir):
     assert all(r.MEAN_PD is None if not r.CLIENTS else r.BIN / 10 <= r.MEAN_PD <= (r.BIN + 1) / 10 for r in bins)
 
 
+def test_run_from_csv(spark, data_dir, scratch):
+    """Delivered CSV files give the same exposures, loss rates and stages as the tables they hold."""
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ["application_train", "pos_cash_balance"]
+    for name in names:
+        (spark.read.parquet(f"{folder}/{name}.parquet").write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/{name}"))
+    columns = ["SK_ID_CURR", "LGD", "EAD", "IFRS9_STAGE", "PD"]
+    runs = [ecl_run.run_ecl(spark, *(path.format(name) for name in names), fmt=fmt).results.select(columns).orderBy("SK_ID_CURR").collect()
+            for path, fmt in ((scratch + "/{}", "csv"), (folder + "/{}.parquet", "parquet"))]
+    assert [r[:4] for r in runs[0]] == [r[:4] for r in runs[1]]
+    assert all(abs(a.PD - b.PD) < 1e-6 for a, b in zip(*runs, strict=True))
+
+
 def test_run_without_history(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     out = ecl_run.run_ecl(spark, f"{folder}/application_train.parquet", os.path.join(scratch, "none.parquet"))
