@@ -15,7 +15,7 @@ from provisio.operators import exposure as exposure_ops
 from provisio.operators import feed as feed_ops
 from provisio.operators import features, loss, quality, reports, staging, vintage as vintage_ops
 from provisio.operators import split, validation
-from provisio.plans import ecl_run, model_run, refresh
+from provisio.plans import ecl_run, model_run, month_end, refresh
 from provisio.sources import tables
 from provisio.sources.store import TableStore
 
@@ -214,6 +214,12 @@ def feed_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark).write(merged, "pos_cash_balance_merged")
 
 
+def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed, restage, recompute losses and report their movement between stages."""
+    return month_end.run_month_end(spark, tables.table_path(folder, "application_train"),
+                                   tables.table_path(folder, "pos_cash_balance"), _feed(spark, folder))
+
+
 def restage_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Client stages on the merged history (writes the merged and restaged tables)."""
     store = TableStore(spark)

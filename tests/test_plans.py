@@ -53,6 +53,18 @@ def test_fitted_model_outputs_agree(spark, data_dir):
     assert all(r.MEAN_PD is None if not r.CLIENTS else r.BIN / 10 <= r.MEAN_PD <= (r.BIN + 1) / 10 for r in bins)
 
 
+def test_month_end_explains_the_change(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    moves = jobs.month_end_run(spark, folder).collect()
+    assert sum(m.NUM_CLIENTS for m in moves) == spark.read.parquet(f"{folder}/application_train.parquet").count()
+    assert any(m.OPENING_STAGE != m.CLOSING_STAGE for m in moves)
+    for m in moves:
+        share = {1: 1 / 3, 2: 1, 3: 1}  # of the lifetime loss
+        assert m.CLOSING_ECL == pytest.approx(m.OPENING_ECL * share[m.CLOSING_STAGE] / share[m.OPENING_STAGE])
+    stages = {r.SK_ID_CURR: r.CURRENT_STAGE for r in jobs.restage_after_merge(spark, folder).collect()}
+    assert all(r.IFRS9_STAGE == stages.get(r.SK_ID_CURR, 1) for r in spark.table("ecl_results").collect())
+
+
 def test_run_from_csv(spark, data_dir, scratch):
     """Delivered CSV files give the same exposures, loss rates and stages as the tables they hold."""
     folder = os.path.join(data_dir, "sf0.001")
