@@ -162,7 +162,9 @@ def stage_from_history(spark: SparkSession, folder: str) -> DataFrame:
 def pd_model_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on a stratified split and report hold-out AUC, Gini, Brier and PSI."""
     fitted = model_run.fit_pd(_apps(spark, folder))
-    return model_run.validation_metrics(fitted.scored)
+    metrics = model_run.validation_metrics(fitted.scored)
+    fitted.scored.unpersist()
+    return metrics
 
 
 def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
