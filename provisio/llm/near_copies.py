@@ -42,8 +42,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     signed = stored(rows.select("node", text_col.alias("text")).mapInPandas(
         _banded(width, bands, band_registers), "node long, bytes long, buckets array<long>"))
     members = signed.join(groups.select(F.col("first").alias("node")), "node", "left_semi").select("node", "bytes", F.explode("buckets").alias("bucket"))
-    tiles = tiled(members, rows=256, megabytes=8).select("node", "bucket", "low", "high", "part")
-    compared = (stored(tiles).join(rows.select("node", text_col.alias("text")), "node")
+    tiles = stored(tiled(members, rows=256, megabytes=8).select("node", "bucket", "low", "high", "part"))
+    compared = (tiles.join(_possible(rows.select("node", text_col.alias("text")), tiles), "node")
                 .groupBy("bucket", "low", "high").applyInArrow(_linked(width, similarity), "a long, b long"))
     found = stored(components(compared))
 
@@ -53,6 +53,20 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     return with_results(joined, "row", {"component_id": F.col("component_id"), "kept": F.col("kept")})
 
 
+def _possible(texts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``texts`` without most of those that are in no tile, so that the join with ``tiles`` moves fewer.
+
+    Every node sets one bit of a table of 2**26. The table has at most 2**20 rows of 64 bits, so it
+    can be broadcast at any size of the input; the more nodes set bits, the fewer texts it spares.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(1 << 26))
+    word, bit = F.shiftright(place, 6).cast("int"), place.bitwiseAND(63).cast("int")
+    marks = (tiles.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+             .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")))
+    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
+            .where(F.getbit("bits", bit) == 1).select(texts.columns))
+
+
 def _banded(width: int, bands: int, band_registers: int):
     """A function that gives each text one bucket per band."""
 
