@@ -83,6 +83,14 @@ def test_split_sizes_and_repeatability(spark):
     assert {(r.SK_ID_CURR, r.IS_TEST) for r in a} != {(r.SK_ID_CURR, r.IS_TEST) for r in other}
 
 
+def test_split_moves_no_features(spark):
+    df = spark.range(500).selectExpr("id AS SK_ID_CURR", "id % 3 AS TARGET", "id * 0.5 AS FEATURE")
+    parted = split.stratified_split(df)
+    assert "Exchange hashpartitioning" not in parted._jdf.queryExecution().executedPlan().toString()
+    assert parted.filter("IS_TEST").count() == 100 and parted.columns == [*df.columns, "IS_TEST"]
+    assert split.stratified_split(df.limit(0)).count() == 0
+
+
 def test_class_train_sizes_largest_remainder():
     sizes = split.class_train_sizes({0: 4541, 1: 460})
     n = 5001

@@ -19,6 +19,10 @@ def test_run_with_history(spark, data_dir):
     bad = res.filter((F.col("PD") <= 0) | (F.col("PD") >= 1) | (F.col("ECL") < 0)
                      | (F.abs(F.col("SCORE") - (300 + 550 * (1 - F.col("PD")))) > 1e-9)).count()
     assert bad == 0
+    stages = {r.SK_ID_CURR: r.CURRENT_STAGE for r in spark.table("v_client_current_stage").collect()}
+    for r in res.collect():
+        assert r.IFRS9_STAGE == stages.get(r.SK_ID_CURR, 1)
+        assert r.ECL == pytest.approx((r.PD / 3 if r.IFRS9_STAGE == 1 else r.PD) * r.LGD * r.EAD)
     m = out.metrics.first()
     assert m.GINI == pytest.approx(2 * m.AUC - 1) and 0 <= m.BRIER <= 1 and m.PSI >= 0
     for view in ["v_ifrs9_staging", "v_client_current_stage", "v_vintage_analysis", "v_exposure",
