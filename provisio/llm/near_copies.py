@@ -25,8 +25,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     Two texts are linked if the Jaccard similarity of their sets of ``width``-word shingles is
     ``similarity`` or more; groups are the connected components of links. Candidates share a band
-    of a ProbMinHash signature, in which a shingle that occurs more often weighs more; every two
-    texts of a band's bucket are then compared exactly. With the default bands a pair at 0.8 is a
+    of a ProbMinHash signature, in which every distinct shingle weighs the same, as it does in the
+    similarity; every two texts of a band's bucket are then compared exactly. With the default bands a pair at 0.8 is a
     candidate with a probability of over 0.999.
 
     Equal texts are one candidate, and always one group. Null texts and texts without words are
@@ -74,10 +74,9 @@ def _banded(width: int, bands: int, band_registers: int):
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.iloc[low : low + 500]
-                sets = [np.unique(word_shingles(text, width), return_counts=True) for text in part["text"]]
-                sizes = np.array([len(keys) for keys, _ in sets])
-                signature = probminhash(np.concatenate([keys for keys, _ in sets]),
-                                        1 + np.log(np.concatenate([counts for _, counts in sets])),
+                sets = [np.unique(word_shingles(text, width)) for text in part["text"]]
+                sizes = np.array([len(keys) for keys in sets])
+                signature = probminhash(np.concatenate(sets), np.ones(sizes.sum()),
                                         np.repeat(np.arange(len(sets)), sizes), len(sets), bands * band_registers)
                 filled = sizes > 0
                 signature = signature[filled].reshape(-1, bands, band_registers)

@@ -57,6 +57,17 @@ def test_near_copies(odd):
     assert near_copies.near_copies(odd.limit(0)).count() == 0
 
 
+def test_near_copies_may_repeat_a_passage(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(60):
+        words = [f"w{n}" for n in rng.integers(0, 10**9, 220)]
+        passage, rest, end = words[:55], words[55:180], words[180:]
+        rows += [(2 * i, " ".join(passage * 30 + rest + end[:14])), (2 * i + 1, " ".join(passage + rest + end[20:34]))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_repeated_passages_go_once(odd):
     rows = {(r["doc_id"], r["lines_removed"]): r["text"] for r in line_dedup.remove_repeated_lines(odd).collect()}
     assert rows[13, 3] == "other end" and rows[12, 0].startswith("intro\nfirst") and rows[8, 0] is None
