@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from provisio.llm import fingerprints, jobs, language, licenses, line_dedup, near_copies, near_vectors, packing, segmentation, sharding, token_counts
+from provisio.llm import fingerprints, jobs, language, licenses, line_dedup, near_copies, near_vectors, packing, segmentation, sharding, token_counts, tokens
 from provisio.llm.hilbert import hilbert_index
 from provisio.llm.probminhash import probminhash
 from provisio.llm.shingles import mixed
@@ -105,6 +105,15 @@ def test_packing_keeps_every_id(odd):
         assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_added_tokens_have_their_own_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "end <|endoftext|> next<|endoftext|>  \n<|endoftext"
+    ids = np.frombuffer(tokens.word_ids(tokens.tokenizer_file()).of(text), "<u2").tolist()
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids and ids.count(50256) == 2
+
+
 def test_token_histogram_answers_every_limit(odd):
     lengths = [r["doc_tokens"] - 1 for r in packing.pack(odd.where("doc_id > 5")).where("start = 0").collect()]
     histogram = token_counts.length_histogram(odd.where("doc_id > 5"))
