@@ -1,9 +1,11 @@
-"""Removal of passages that already occurred, found by windows of three lines."""
+"""Removal of passages that already occurred, found by windows of three lines or parts of long lines."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,42 +14,85 @@ from pyspark.sql import functions as F
 from provisio.llm.store import stored, with_results
 
 WINDOW = 3
+LONGEST = 16
+_REACH = 5
+# Thai to Tibetan, Burmese, Khmer, kana, Chinese: written without spaces, so each character counts as a word.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_words = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*").findall
+_SENTENCE_ENDS = tuple(end + quote for end in ".!?\u3002\uff01\uff1f" for quote in ("", '"', "'", ")", "\u201d", "\u00bb", "\u300d"))
 
 
-def content_lines(text: str | None) -> tuple[list[str], list[int]]:
-    """All lines of a text, and the places of those that aren't blank."""
-    lines = (text or "").split("\n")
-    return lines, [i for i, line in enumerate(lines) if line.strip()]
+class _Ranks(dict):
+    """How early a line is cut after a word, remembered by word; lower numbers come first."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        bare = word.strip()
+        rank = crc32(bare.encode("utf-8", "replace")) + (0 if bare.endswith(_SENTENCE_ENDS) else 1 << 32)
+        if len(word) < 50:
+            self[word] = rank
+        return rank
+
+
+_ranks = _Ranks()
+
+
+def line_parts(line: str) -> list[str]:
+    """``line`` whole, or in parts of at most ``LONGEST`` words if it has more; joined they give the line.
+
+    A cut depends only on the words near it, so a passage is cut alike in any line. It comes after
+    the word that ranks first among its neighbours: ends of sentences first, then by hash.
+    """
+    words = _words(line) if len(line) > LONGEST else []
+    if len(words) <= LONGEST:
+        return [line]
+    ranks = list(map(_ranks.__getitem__, words))
+    cuts = [i + 1 for i in range(_REACH, len(words) - _REACH)
+            if ranks[i] < ranks[i - 1] and ranks[i] <= ranks[i + 1] and ranks[i] < min(ranks[i - _REACH : i]) and ranks[i] <= min(ranks[i + 1 : i + _REACH + 1])]
+    parts = []
+    for low, high in zip([0, *cuts], [*cuts, len(words)], strict=True):
+        count = -(-(high - low) // LONGEST)
+        ends = [low + (high - low) * k // count for k in range(count + 1)]
+        parts += ["".join(words[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
+    return parts
 
 
 def line_windows(text: str | None) -> list[bytes]:
-    """A 128-bit hash of every ``WINDOW`` consecutive lines, blank lines and outer white space aside."""
-    lines, places = content_lines(text)
-    marks = [blake2b(lines[i].strip().encode("utf-8", "replace"), digest_size=16).digest() for i in places]
+    """A 128-bit hash of every ``WINDOW`` consecutive parts of lines, blank lines and outer white space aside."""
+    parts = [part for line in (text or "").split("\n") if line.strip() for part in line_parts(line)]
+    marks = [blake2b(part.strip().encode("utf-8", "replace"), digest_size=16).digest() for part in parts]
     return [blake2b(b"".join(marks[i : i + WINDOW]), digest_size=16).digest() for i in range(len(marks) - WINDOW + 1)]
 
 
 def without_windows(text: str, windows: list[int]) -> tuple[str, int]:
-    """``text`` without the lines of these windows and the blank lines after them, and their number."""
-    lines, places = content_lines(text)
+    """``text`` without the parts of these windows, and how many lines lost any.
+
+    A line that lost all its parts goes with the blank lines after it.
+    """
     covered = {i + k for i in windows for k in range(WINDOW)}
-    kept, removing, removed = [], False, 0
-    content = {place: i for i, place in enumerate(places)}
-    for i, line in enumerate(lines):
-        if i in content:
-            removing = content[i] in covered
-            removed += removing
+    kept, removing, removed, place = [], False, 0, 0
+    for line in text.split("\n"):
+        if line.strip():
+            parts = line_parts(line)
+            left = [part for i, part in enumerate(parts, place) if i not in covered]
+            place += len(parts)
+            removing = not left
+            removed += len(left) < len(parts)
+            line = "".join(left)
         if not removing:
             kept.append(line)
     return "\n".join(kept), removed
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the lines of passages that occurred before, and with ``lines_removed``.
+    """``docs`` without passages that occurred before, and with ``lines_removed``, the lines that lost text.
 
-    Every three consecutive lines that aren't blank form a window. Of the windows that are equal in
-    all texts the first stays, by key and then by place; lines covered by any later one go. A
-    shorter repeat than three lines stays, as does every text of fewer lines; null stays null.
+    Lines of more than 16 words are cut into parts, at ends of sentences where there are any near.
+    Every three consecutive parts or shorter lines that aren't blank form a window. Of the windows
+    that are equal in all texts the first stays, by key and then by place; what any later one covers
+    goes. A repeat of fewer than three stays; null stays null. A line of over 32 words always has
+    three parts, so no later copy of it stays whole.
 
     Rows that repeat both key and text are one document and come out alike. Null keys come first.
     A column of ``docs`` named ``lines_removed`` is replaced.

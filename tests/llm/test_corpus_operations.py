@@ -75,6 +75,18 @@ def test_repeated_passages_go_once(odd):
     assert line_dedup.remove_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_long_lines_go_in_parts(spark):
+    rng = np.random.default_rng(6)
+    line, before, after = (" ".join(f"w{n}" for n in rng.integers(0, 10**9, 50)) + "." for _ in range(3))
+    chinese = "".join(map(chr, rng.integers(0x4E00, 0x9FFF, 60)))
+    texts = [line, line, f"x\n{line}\ny", f"{before} {line} {after}", chinese, chinese]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).sort("doc_id").collect()
+    assert [r["text"] for r in rows[:3]] == [line, "", "x\ny"] and [r["text"] for r in rows[4:]] == [chinese, ""]
+    left = rows[3]["text"]
+    assert left.startswith(before) and left.endswith(after) and len(left) < len(texts[3]) - len(line) / 2
+    assert all("".join(line_dedup.line_parts(f"  {text} ")) == f"  {text} " for text in texts)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((150, 16))
