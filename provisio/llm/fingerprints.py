@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASHES = 32
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese are written without spaces.
+_UNSPACED = r"([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}])"
 _PLACE_BITS = 24
 
 
-def order_minhash(texts: DataFrame, ids: list[str], text: str, width: int = 5) -> DataFrame:
+def order_minhash(texts: DataFrame, ids: list[str], text: str, width: int = 1) -> DataFrame:
     """``ids`` and ``sketch``, an array of ``HASHES`` numbers, for each row of ``texts``.
 
-    Elements are the runs of ``width`` words of the whole text, numbered when they repeat. For each
-    hash function the smallest element of each of two random halves of all elements is taken; the
+    Elements are the runs of ``width`` words of the whole text, numbered when they repeat; in scripts
+    without spaces each character is a word. For each hash function the smallest element of each of two random halves of all elements is taken; the
     two are put in their order in the text and hashed together. Texts agree in a number only if
     they share both elements in the same order, so sketches react to moved passages as edit
     distance does (after Marçais et al., Bioinformatics 35, 2019).
@@ -21,7 +23,8 @@ def order_minhash(texts: DataFrame, ids: list[str], text: str, width: int = 5) -
     ``ids`` must name each row. Work stays in the partitions of ``texts`` if those were dealt by
     some of ``ids``. A null text counts as empty, and a text of fewer words is one element.
     """
-    words = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda word: F.xxhash64(word))
+    spaced = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), _UNSPACED, " $1 "))
+    words = F.transform(F.split(spaced, r"\s+"), lambda word: F.xxhash64(word))
     table = texts.select(*ids, words.alias("words"))
     count = F.greatest(F.size("words") - (width - 1), F.lit(1))
     runs = F.transform(F.slice("words", 1, count), lambda word, at: F.xxhash64(word, *(F.get("words", at + i) for i in range(1, width))))

@@ -166,6 +166,15 @@ def test_fingerprints(odd):
     assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)
 
 
+def test_fingerprints_of_short_texts_survive_edits(spark):
+    rng = np.random.default_rng(8)
+    short = [" ".join(f"w{n}" for n in rng.integers(0, 10**9, 14)) for _ in range(100)]
+    chinese = ["".join(map(chr, rng.integers(0x4E00, 0x9FFF, 40))) for _ in range(100)]
+    for texts in (short, chinese):
+        rows = fingerprints.spliced_fingerprints(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+        assert sum(r["near_edited"] > 0 for r in rows) > 85 and sum(r["near_next"] for r in rows) < 1
+
+
 def test_segmentations_decode_to_the_text(odd):
     processor = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).processor
     texts = {r["doc_id"]: r["text"] for r in odd.where("doc_id > 5").collect()}
