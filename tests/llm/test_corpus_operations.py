@@ -209,3 +209,15 @@ def test_licenses_come_from_the_nearest_directory(spark):
     got = Counter((r["path"], r["license"], r["license_from"]) for r in licenses.scan_licenses(files).collect())
     assert got == Counter([("a/LICENSE", "MIT", "file"), ("a/b/c.txt", "MIT", "a"), ("a/b/c.txt", "MIT", "a"), ("a/b/d/NOTICE", "all-rights-reserved", "file"),
                            ("a/b/d/e", "all-rights-reserved", "a/b/d"), ("own.txt", "CC-BY-4.0", "file"), ("none.txt", None, None), (None, None, None)])
+
+
+def test_licenses_by_full_text_header_and_tag(spark):
+    texts = licenses.license_texts()
+    header = "\n".join(["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU General Public License as published by",
+                        "# the Free Software Foundation, either version 3 of the License, or", "# (at your option) any later version.", "#", "# More.", "import os"])
+    cases = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Name\nAll rights reserved.\n\n{text}", name) for name, text in texts.items()]
+    cases += [("a.py", header, "GPL-3.0"), ("b.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("c.txt", "Licensed under the MIT license.", "MIT"),
+              ("d/LICENSE", texts["GPL-3.0"][:3000], "GPL-3.0"), ("e.c", "".join(f" * {line}\n" for line in texts["BSD-2-Clause"].split("\n")) + "int x;", "BSD-2-Clause"),
+              ("MIT/x.py", "import os", "MIT")]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame([c[:2] for c in cases], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in cases}
