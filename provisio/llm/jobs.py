@@ -15,6 +15,8 @@ from provisio.llm.segmentation import sample_segmentations
 from provisio.llm.sharding import hilbert_shards
 from provisio.llm.store import read_table
 from provisio.llm.token_counts import length_histogram
+from provisio.llm.top_products import top_products
+from provisio.llm.whitening import whitened_vectors
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +70,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, by key, with all others."""
+    return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of all embeddings along their four main directions."""
+    return whitened_vectors(read_table(spark, folder, "embeddings"))
