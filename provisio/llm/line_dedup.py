@@ -2,87 +2,50 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from hashlib import blake2b
-from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provisio.llm.line_parts import Parts, cut_lines, without_parts
+from provisio.llm.shingles import mixed
 from provisio.llm.store import stored, with_results
 
 WINDOW = 3
-LONGEST = 16
-_REACH = 5
-# Thai to Tibetan, Burmese, Khmer, kana, Chinese: written without spaces, so each character counts as a word.
-_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_words = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*").findall
-_SENTENCE_ENDS = tuple(end + quote for end in ".!?\u3002\uff01\uff1f" for quote in ("", '"', "'", ")", "\u201d", "\u00bb", "\u300d"))
+_TOGETHER = 1_000_000
 
 
-class _Ranks(dict):
-    """How early a line is cut after a word, remembered by word; lower numbers come first."""
+def line_windows(parts: Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two hashes, the text and the first part's place in it for every ``WINDOW`` consecutive parts of a text."""
+    count = max(0, len(parts.texts) - WINDOW + 1)
+    marks = parts.hashes()
+    hashes = marks[:, :count]
+    for step in range(1, WINDOW):
+        hashes = mixed(hashes + marks[:, step : count + step])
+    whole = parts.texts[:count] == parts.texts[len(parts.texts) - count :]
+    texts = parts.texts[:count][whole]
+    first = np.searchsorted(parts.texts, texts)
+    return hashes[:, whole], texts, np.flatnonzero(whole) - first
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        bare = word.strip()
-        rank = crc32(bare.encode("utf-8", "replace")) + (0 if bare.endswith(_SENTENCE_ENDS) else 1 << 32)
-        if len(word) < 50:
-            self[word] = rank
-        return rank
 
+def without_windows(texts: list[str], windows: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
+    """Each text without the parts of its ``windows``, given by the places of their first parts, and how many lines lost any."""
+    parts = cut_lines(texts)
+    first = np.searchsorted(parts.texts, np.arange(len(texts)))
+    places = np.concatenate([np.asarray(own, dtype=np.int64) + at for own, at in zip(windows, first, strict=True)])
+    covered = np.zeros(len(parts.texts), dtype=bool)
+    for step in range(WINDOW):
+        covered[places + step] = True
+    return without_parts(parts, covered)
 
-_ranks = _Ranks()
 
-
-def line_parts(line: str) -> list[str]:
-    """``line`` whole, or in parts of at most ``LONGEST`` words if it has more; joined they give the line.
-
-    A cut depends only on the words near it, so a passage is cut alike in any line. It comes after
-    the word that ranks first among its neighbours: ends of sentences first, then by hash.
-    """
-    words = _words(line) if len(line) > LONGEST else []
-    if len(words) <= LONGEST:
-        return [line]
-    ranks = list(map(_ranks.__getitem__, words))
-    cuts = [i + 1 for i in range(_REACH, len(words) - _REACH)
-            if ranks[i] < ranks[i - 1] and ranks[i] <= ranks[i + 1] and ranks[i] < min(ranks[i - _REACH : i]) and ranks[i] <= min(ranks[i + 1 : i + _REACH + 1])]
-    parts = []
-    for low, high in zip([0, *cuts], [*cuts, len(words)], strict=True):
-        count = -(-(high - low) // LONGEST)
-        ends = [low + (high - low) * k // count for k in range(count + 1)]
-        parts += ["".join(words[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
-    return parts
-
-
-def line_windows(text: str | None) -> list[bytes]:
-    """A 128-bit hash of every ``WINDOW`` consecutive parts of lines, blank lines and outer white space aside."""
-    parts = [part for line in (text or "").split("\n") if line.strip() for part in line_parts(line)]
-    marks = [blake2b(part.strip().encode("utf-8", "replace"), digest_size=16).digest() for part in parts]
-    return [blake2b(b"".join(marks[i : i + WINDOW]), digest_size=16).digest() for i in range(len(marks) - WINDOW + 1)]
-
-
-def without_windows(text: str, windows: list[int]) -> tuple[str, int]:
-    """``text`` without the parts of these windows, and how many lines lost any.
-
-    A line that lost all its parts goes with the blank lines after it.
-    """
-    covered = {i + k for i in windows for k in range(WINDOW)}
-    kept, removing, removed, place = [], False, 0, 0
-    for line in text.split("\n"):
-        if line.strip():
-            parts = line_parts(line)
-            left = [part for i, part in enumerate(parts, place) if i not in covered]
-            place += len(parts)
-            removing = not left
-            removed += len(left) < len(parts)
-            line = "".join(left)
-        if not removing:
-            kept.append(line)
-    return "\n".join(kept), removed
+def _together(texts: pd.Series) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``_TOGETHER`` characters; a longer text is alone or ends its slice."""
+    groups = texts.str.len().to_numpy(np.int64).cumsum() // _TOGETHER
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+    return (slice(low, high) for low, high in zip(cuts, cuts[1:], strict=False) if low < high)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,23 +64,29 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["window"] = [line_windows(value) for value in batch.pop("text")]
-            batch["place"] = [range(len(found)) for found in batch["window"]]
-            yield batch.explode(["window", "place"]).dropna(subset=["window"]).astype({"place": "int32"})
+            for some in _together(batch["text"]):
+                part = batch.iloc[some]
+                (low, high), texts, places = line_windows(cut_lines(part["text"].tolist()))
+                yield part[["key", "version"]].iloc[texts].assign(low=low.view(np.int64), high=high.view(np.int64), place=places.astype(np.int32))
 
     key_type = docs.schema[key].dataType.simpleString()
-    narrow = rows.select("key", "version", "text")
-    windows = stored(narrow.mapInPandas(windows_of, f"key {key_type}, version long, window binary, place int"))
+    narrow = rows.select("key", "version", "text").where("text is not null")
+    windows = stored(narrow.mapInPandas(windows_of, f"key {key_type}, version long, low long, high long, place int"))
     spot = F.struct("key", "version", "place")
-    repeated = stored(windows.groupBy("window").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
-                      .where(~F.col("first").eqNullSafe(F.col("last"))).select("window", "first"))
-    later = (windows.join(repeated, "window").where(~spot.eqNullSafe(F.col("first")))
+    repeated = stored(windows.groupBy("low", "high").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
+                      .where(~F.col("first").eqNullSafe(F.col("last"))).select("low", "high", "first"))
+    later = (windows.join(repeated, ["low", "high"]).where(~spot.eqNullSafe(F.col("first")))
              .groupBy("key", "version").agg(F.collect_set("place").alias("windows")))
 
     @F.pandas_udf("text string, removed int")
     def cleaned(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        found = [(None, 0) if value is None else without_windows(value, places) for value, places in zip(texts, windows, strict=True)]
-        return pd.DataFrame(found, columns=["text", "removed"])
+        result = pd.DataFrame({"text": texts, "removed": 0})
+        touched = np.flatnonzero(windows.notna())
+        for some in _together(texts.iloc[touched]):
+            left, removed = without_windows(texts.iloc[touched[some]].tolist(), windows.iloc[touched[some]].tolist())
+            result.iloc[touched[some], 0] = left
+            result.iloc[touched[some], 1] = removed
+        return result
 
     touched = F.col("windows").isNotNull()
     same = rows["key"].eqNullSafe(later["key"]) & (rows["version"] == later["version"])

@@ -26,6 +26,11 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table
 
 
+def power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers, at least ``length``, of an odd number and of its inverse modulo 2**64."""
+    return _power_table(_BASE, length), _power_table(_INVERSE, length)
+
+
 def word_shingles(text: str | None, width: int = 5) -> np.ndarray:
     """A hash for every run of ``width`` words, in text order, repeats included.
 

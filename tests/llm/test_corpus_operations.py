@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from provisio.llm import fingerprints, jobs, language, licenses, line_dedup, near_copies, near_vectors, packing, segmentation, sharding, token_counts, tokens
+from provisio.llm import fingerprints, jobs, language, licenses, line_dedup, line_parts, near_copies, near_vectors, packing, segmentation, sharding, token_counts, tokens
 from provisio.llm.hilbert import hilbert_index
 from provisio.llm.probminhash import probminhash
 from provisio.llm.shingles import mixed
@@ -71,7 +71,8 @@ def test_near_copies_may_repeat_a_passage(spark):
 def test_repeated_passages_go_once(odd):
     rows = {(r["doc_id"], r["lines_removed"]): r["text"] for r in line_dedup.remove_repeated_lines(odd).collect()}
     assert rows[13, 3] == "other end" and rows[12, 0].startswith("intro\nfirst") and rows[8, 0] is None
-    assert line_dedup.without_windows("a\n\nb\nc\nd\ne", [0, 1]) == ("e", 4)
+    texts, removed = line_dedup.without_windows(["a\n\nb\nc\nd\ne", "", "f\n g \n\nh"], [[0, 1], [], []])
+    assert texts == ["e", "", "f\n g \n\nh"] and removed.tolist() == [4, 0, 0]
     assert line_dedup.remove_repeated_lines(odd.limit(0)).count() == 0
 
 
@@ -84,7 +85,26 @@ def test_long_lines_go_in_parts(spark):
     assert [r["text"] for r in rows[:3]] == [line, "", "x\ny"] and [r["text"] for r in rows[4:]] == [chinese, ""]
     left = rows[3]["text"]
     assert left.startswith(before) and left.endswith(after) and len(left) < len(texts[3]) - len(line) / 2
-    assert all("".join(line_dedup.line_parts(f"  {text} ")) == f"  {text} " for text in texts)
+    parts = line_parts.cut_lines([f"  {text} " for text in texts])
+    assert line_parts.without_parts(parts, np.zeros(len(parts.texts), bool))[0] == [f"  {text} " for text in texts]
+
+
+def test_later_windows_go_as_in_a_plain_search(spark):
+    rng = np.random.default_rng(9)
+    sentences = [" ".join(f"w{n}" for n in rng.integers(0, 10**6, int(rng.integers(1, 40)))) + rng.choice([".", "!\"", ""]) for _ in range(60)]
+    texts = ["".join(sentence + str(rng.choice(["\n", "\n\n", " ", "\n  "])) for sentence in rng.choice(sentences, 12)) for _ in range(80)]
+    seen, wanted = set(), []
+    for text in texts:
+        parts = line_parts.cut_lines([text])
+        found = ["".join(map(chr, parts.characters[low:high])) for low, high in zip(parts.starts, parts.ends, strict=True)]
+        covered = np.zeros(len(found), bool)
+        for at in range(len(found) - 2):
+            window = tuple(found[at : at + 3])
+            covered[at : at + 3] |= window in seen
+            seen.add(window)
+        wanted.append(line_parts.without_parts(parts, covered)[0][0])
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).sort("doc_id").collect()
+    assert [r["text"] for r in rows] == wanted and sum(map(len, wanted)) < 0.8 * sum(map(len, texts))
 
 
 def test_vectors_match_brute_force(spark):
