@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from provisio import config as C
 from provisio.functions.columns import ecl
 from provisio.operators import feed as feed_ops
-from provisio.operators import loss, staging
+from provisio.operators import loss
 from provisio.plans import ecl_run, refresh
+from provisio.sources.schemas import RESULTS
 from provisio.sources.store import TableStore
 
 
@@ -34,11 +35,16 @@ def run_month_end(spark: SparkSession, applications_path: str, history_path: str
                   store: TableStore | None = None) -> DataFrame:
     """The full run, then the same portfolio restaged on the history with ``feed`` merged in.
 
-    Leaves the closing position in ``ecl_results`` and its reports, and returns the written
-    table ``ecl_stage_movement``. PD, LGD and EAD stay those of the opening position.
+    All tables and views then show the closing position: the merged history, the results and what
+    is computed from them. ``ecl_results_opening`` keeps the opening position. PD, LGD and EAD stay
+    those of the opening position. Returns the written table ``ecl_stage_movement``.
     """
     store = store or TableStore(spark)
-    opening = ecl_run.run_ecl(spark, applications_path, history_path, store).results
+    run = ecl_run.run_ecl(spark, applications_path, history_path, store)
+    opening = store.write(run.results, "ecl_results_opening", RESULTS)
     merged = store.write(feed_ops.merge_feed(store.table("pos_cash_balance"), feed), "pos_cash_balance_merged")
-    closing = refresh.write_results(store, restaged_results(opening, staging.client_stage(staging.monthly_stage(merged))))
+    store.write(merged, "pos_cash_balance")
+    refresh.publish_datamart(store)
+    closing = refresh.write_results(store, restaged_results(opening, store.table("v_client_current_stage")))
+    ecl_run.write_summaries(store, closing, run.metrics)
     return store.write(stage_movement(opening, closing), "ecl_stage_movement")

@@ -1,21 +1,21 @@
-"""Writing result tables and publishing named views.
+"""Result tables and views in the session's catalog, where later sessions find them by name.
 
-A table is written as a Parquet folder under the store's root and then
-published as a temporary view of the same name, so SQL and ``spark.table``
-find it. Each write goes to a fresh version folder and the view is re-pointed
-only after the write has committed: a job can rewrite a table it is itself
-reading (a merged history merged again) and readers never see half a table.
+A table is saved as Parquet files in its own folder under the store's root and
+registered in the catalog's current database. Writing it again replaces its
+rows, so there is one copy. A job can't replace a table that it is reading:
+it writes to another name first.
 
 The root defaults to a ``provisio`` folder inside the session's
 ``spark.sql.warehouse.dir``, the shared location a cluster names for tables.
+With a metastore, tables and views also outlive the application.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from provisio.sources.tables import conform
@@ -26,7 +26,7 @@ def default_root(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Named Parquet tables plus the temporary views that point at them."""
+    """Named tables and views of one session's catalog."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -37,33 +37,31 @@ class TableStore:
 
     def write(self, df: DataFrame, name: str, schema: T.StructType | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` (replacing it) and return the written rows."""
+        """Write ``df`` as table ``name``, replacing its rows, and return the written rows."""
         if schema is not None:
             df = conform(df, schema, name)
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.path_of(name)}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite").format("parquet").option("path", self.path_of(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        out = self.spark.read.parquet(path)
-        if schema is not None:
-            out = out.select(*[f.name for f in schema.fields])
-        out.createOrReplaceTempView(name)
-        return out
+        writer.saveAsTable(name)
+        out = self.spark.table(name)
+        return out if schema is None else out.select(*[f.name for f in schema.fields])
 
-    def publish(self, df: DataFrame, name: str) -> DataFrame:
-        """Publish a lazy view, replacing any earlier definition of that name."""
-        df.createOrReplaceTempView(name)
+    def publish(self, name: str, query: str) -> DataFrame:
+        """Publish a view by its SQL text, replacing any earlier definition of that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
     def drop(self, name: str) -> None:
-        self.spark.catalog.dropTempView(name)
+        """Take a table or view out of the catalog, if it is there; a table's files stay until it is written again."""
+        if self.spark.catalog.tableExists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(name)
 
-    def row_counts(self, names: list[str]) -> DataFrame:
+    def row_counts(self, names: list[str], name_column: str = "VIEW_NAME") -> DataFrame:
         """One row per name with the number of rows the table or view holds."""
-        rows = [(n, self.spark.table(n).count()) for n in names]
-        return self.spark.createDataFrame(rows, "VIEW_NAME string, ROW_COUNT bigint")
+        counts = (self.spark.table(name).agg(F.lit(name).alias(name_column), F.count(F.lit(1)).alias("ROW_COUNT")) for name in names)
+        return reduce(DataFrame.unionAll, counts)

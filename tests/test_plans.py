@@ -6,7 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from provisio.plans import ecl_run, jobs
+from provisio.operators import exposure, loss, reports, staging, vintage
+from provisio.plans import ecl_run, jobs, refresh
+from provisio.sources import tables
 from provisio.sources.store import TableStore
 
 
@@ -67,6 +69,10 @@ def test_month_end_explains_the_change(spark, data_dir):
         assert m.CLOSING_ECL == pytest.approx(m.OPENING_ECL * share[m.CLOSING_STAGE] / share[m.OPENING_STAGE])
     stages = {r.SK_ID_CURR: r.CURRENT_STAGE for r in jobs.restage_after_merge(spark, folder).collect()}
     assert all(r.IFRS9_STAGE == stages.get(r.SK_ID_CURR, 1) for r in spark.table("ecl_results").collect())
+    assert stages == {r.SK_ID_CURR: r.CURRENT_STAGE for r in spark.table("v_client_current_stage").collect()}
+    total = sum(m.CLOSING_ECL for m in moves)
+    assert spark.table("key_results").first().TOTAL_ECL == pytest.approx(total)
+    assert spark.table("stress_summary").where("Scenario = 'Baseline'").first().Total_ECL == pytest.approx(total, abs=1)
 
 
 def test_run_from_csv(spark, data_dir, scratch):
@@ -100,3 +106,26 @@ def test_refresh_is_repeatable(spark, data_dir):
     assert a == b and set(a) == {"v_ifrs9_staging", "v_client_current_stage", "v_vintage_analysis", "v_exposure"}
     store = TableStore(spark)
     assert store.table("v_exposure").count() == a["v_exposure"]
+
+
+def test_objects_are_found_by_other_sessions(spark, data_dir):
+    """Two runs leave one copy, and each view holds the rows of the operator that computes the same."""
+    folder = os.path.join(data_dir, "odd")
+    store = TableStore(spark)
+    apps = tables.read_applications(spark, f"{folder}/application_train.parquet")
+    history = tables.read_history(spark, f"{folder}/pos_cash_balance.parquet")
+    staged = staging.monthly_stage(history)
+    scored = apps.select("SK_ID_CURR", ((F.col("SK_ID_CURR") % 997 + 1) / 1000).alias("PD"))
+    results = loss.ecl_results(apps, scored, staging.client_stage(staged))
+    first, second = ({r.OBJECT_NAME: r.ROW_COUNT for r in refresh.publish_all(store, apps, history, results).collect()} for _ in range(2))
+    assert first == second and len(first) == 10 and first["pos_cash_balance"] == history.count()
+    assert spark.read.parquet(store.path_of("ecl_results")).count() == first["ecl_results"]
+    other = spark.newSession()
+    written = spark.table("ecl_results")
+    for name, rows in {"v_ifrs9_staging": staged, "v_client_current_stage": staging.client_stage(staged), "v_vintage_analysis": vintage.vintage(history),
+                       "v_exposure": exposure.exposure(apps), "report_portfolio_risk": reports.portfolio_risk(written),
+                       "report_scorecard_performance": reports.scorecard_performance(written), "report_booking_profile": reports.booking_profile(written)}.items():
+        seen = other.table(name)
+        assert [(f.name, f.dataType) for f in seen.schema] == [(f.name, f.dataType) for f in rows.schema], name
+        plain = [sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in table.collect()), key=repr) for table in (seen, rows)]
+        assert plain[0] == plain[1], name
