@@ -134,9 +134,13 @@ def learn_spec(apps: DataFrame, exact: bool = True, max_levels: int | None = Non
     imputed = apps.select(*impute_columns(apps, medians))
     ratio_median = learn_ratio_median(imputed)
     levels = learn_levels(apps, C.CATEGORICAL_FEATURES, max_levels)
+    return FeatureSpec(medians=medians, ratio_median=ratio_median, levels=levels, names=input_names(levels))
+
+
+def input_names(levels: dict) -> list[str]:
+    """Names of all model inputs, in model order."""
     model_numeric = [c for c in C.NUMERIC_FEATURES if c not in C.NOT_MODEL_INPUTS]
-    names = model_numeric + list(C.DERIVED_FEATURES) + [name for _, _, name, _ in one_hot_columns(levels)]
-    return FeatureSpec(medians=medians, ratio_median=ratio_median, levels=levels, names=names)
+    return model_numeric + list(C.DERIVED_FEATURES) + [name for _, _, name, _ in one_hot_columns(levels)]
 
 
 def feature_cols(spec: FeatureSpec) -> list[str]:

@@ -39,18 +39,18 @@ def scorecard(scored: DataFrame) -> DataFrame:
     return scored.select(C.CLIENT, "PD", scorecard_points(F.col("PD")).alias("SCORE"))
 
 
-def ecl_results(apps: DataFrame, scored: DataFrame, client_stages: DataFrame | None,
+def ecl_results(scored: DataFrame, client_stages: DataFrame | None,
                 median_credit: float | None = None) -> DataFrame:
     """The results table: PD, LGD, EAD, ECL, SCORE and stage per application.
 
-    ``scored`` holds SK_ID_CURR and PD. With ``client_stages`` (SK_ID_CURR,
+    ``scored`` holds SK_ID_CURR, PD, FLAG_OWN_REALTY and AMT_CREDIT of every application. With ``client_stages`` (SK_ID_CURR,
     CURRENT_STAGE) the stage comes from history and is 1 for clients without
     any; with None it comes from PD. EAD is the credit amount with missing
     amounts set to the exact median credit.
     """
     if median_credit is None:
-        median_credit = exact_medians(apps, ["AMT_CREDIT"])["AMT_CREDIT"]
-    base = apps.select(C.CLIENT, C.REALTY_FLAG, "AMT_CREDIT").join(scored.select(C.CLIENT, "PD"), C.CLIENT)
+        median_credit = exact_medians(scored, ["AMT_CREDIT"])["AMT_CREDIT"]
+    base = scored.select(C.CLIENT, "PD", C.REALTY_FLAG, "AMT_CREDIT")
     if client_stages is None:
         staged = base.withColumn("IFRS9_STAGE", stage_from_pd(F.col("PD")))
     else:

@@ -34,32 +34,28 @@ def input_validation(spark: SparkSession, apps: DataFrame, history: DataFrame) -
     any_nan = F.lit(False)
     for c in doubles:
         any_nan = any_nan | F.coalesce(F.isnan(F.col(c)), F.lit(False))
-    app_row = apps.agg(
-        F.count_if(F.col(C.LABEL).isNull() | ~F.col(C.LABEL).isin(0, 1)).alias("target_not_binary"),
-        F.count_if(any_nan).alias("nan_value")).first()
-    dup = (apps.groupBy(C.CLIENT).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-           .agg(F.sum("n")).first()[0] or 0)
-
-    repeated = (history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.sum(F.col("n") - 1)).first()[0] or 0)
-    months = history.groupBy(C.LOAN, C.MONTH).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.count_distinct(C.DPD) + F.max(F.col(C.DPD).isNull().cast("int"))).alias("values"))
-    conflicting = months.filter(F.col("values") >= 2).agg(F.sum("n")).first()[0] or 0
-    null_dpd = history.filter(F.col(C.DPD).isNull()).count()
-    loans = history.groupBy(C.LOAN).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(C.CLIENT).alias("clients"))
-    many = loans.filter(F.col("clients") >= 2).agg(F.sum("n")).first()[0] or 0
+    # One row a client first, then one in all: every rule of a key is checked in one pass.
+    app_row = (apps.groupBy(C.CLIENT).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(any_nan).alias("nan"),
+        F.count_if(F.col(C.LABEL).isNull() | ~F.col(C.LABEL).isin(0, 1)).alias("label"))
+        .agg(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.sum("label"), F.sum("nan")).first())
+
+    # Dealt by loan once, the history stays in place while rows turn into months and months into loans.
+    dpd, client = F.col(C.DPD), F.col(C.CLIENT)
+    rows = history.repartition(C.LOAN).groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_n"))
+    months = rows.groupBy(C.LOAN, C.MONTH).agg(
+        F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeats"), F.sum(F.when(dpd.isNull(), F.col("_n"))).alias("_null"),
+        (F.count_if(dpd.isNull()) > 0).cast("int").alias("_some_null"), F.min(dpd).alias("_low"), F.max(dpd).alias("_high"),
+        F.min(client).alias("_first"), F.max(client).alias("_last"))
+    conflict = (F.col("_low") != F.col("_high")) | ((F.col("_some_null") == 1) & F.col("_low").isNotNull())
+    loans = months.groupBy(C.LOAN).agg(
+        F.sum("_n").alias("_n"), F.sum("_repeats").alias("_repeats"), F.sum("_null").alias("_null"), F.sum(F.when(conflict, F.col("_n"))).alias("_conflicts"),
+        (F.min("_first") != F.max("_last")).alias("_many"))
+    loan_row = loans.agg(F.sum("_repeats"), F.sum("_conflicts"), F.sum("_null"), F.sum(F.when(F.col("_many"), F.col("_n")))).first()
     per_client = history.groupBy(C.CLIENT).agg(F.count(F.lit(1)).alias("n"))
-    orphan = per_client.join(apps.select(C.CLIENT), C.CLIENT, "left_anti").agg(F.sum("n")).first()[0] or 0
+    orphan = per_client.join(apps.select(C.CLIENT), C.CLIENT, "left_anti").agg(F.sum("n")).first()[0]
 
-    rows = [
-        ("application_train", "duplicate_key", int(dup)),
-        ("application_train", "target_not_binary", int(app_row["target_not_binary"])),
-        ("application_train", "nan_value", int(app_row["nan_value"])),
-        ("pos_cash_balance", "repeated_row", int(repeated)),
-        ("pos_cash_balance", "conflicting_month", int(conflicting)),
-        ("pos_cash_balance", "null_dpd", int(null_dpd)),
-        ("pos_cash_balance", "loan_many_clients", int(many)),
-        ("pos_cash_balance", "orphan_client", int(orphan)),
-    ]
-    return spark.createDataFrame(rows, "TABLE_NAME string, CHECK_NAME string, VIOLATIONS bigint")
+    checks = {"application_train": zip(["duplicate_key", "target_not_binary", "nan_value"], app_row, strict=True),
+              "pos_cash_balance": zip(["repeated_row", "conflicting_month", "null_dpd", "loan_many_clients", "orphan_client"], [*loan_row, orphan], strict=True)}
+    found = [(table, check, int(count or 0)) for table, rules in checks.items() for check, count in rules]
+    return spark.createDataFrame(found, "TABLE_NAME string, CHECK_NAME string, VIOLATIONS bigint")

@@ -1,26 +1,23 @@
 """Exact and approximate medians of several columns, without one huge buffer.
 
 An exact median over a billion rows cannot be held in one aggregation buffer
-(``median`` keeps every distinct value). Small columns use ``median``
-directly; above a row threshold:
-
-1. one pass counts each column and brackets its median rank with
-   ``percentile_approx`` (rank error at most n / accuracy);
-2. one pass counts the values below each bracket and checks that the bracket
-   really contains the middle rank(s);
-3. the values inside the brackets (a few per 10,000 rows) are counted per
-   distinct value and ranked with a window per column, and the middle one or
-   two values are picked.
-
-Only the per-column medians reach the driver. A column whose bracket check
-fails (which the sketch's error bound rules out) falls back to ``median``.
+(``median`` keeps every distinct value). Instead, for all columns together:
+
+1. one pass counts the values and brackets each median rank with
+   ``percentile_approx``;
+2. one pass counts the values below each bracket and inside it; a bracket that
+   misses its middle ranks is widened, and the pass repeated;
+3. one pass emits the values inside the brackets (a few per 10,000 rows),
+   which are counted per distinct value and ranked with a window per column.
+
+Only the per-column medians reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,67 +41,44 @@ def exact_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty:
     columns = list(columns)
     if not columns:
         return {}
-    counts = df.agg(*[F.count(_values(df, c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    n = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
-    empty = [c for c in columns if n[c] == 0]
+    values = df.select(*[_values(df, c).alias(f"v{i}") for i, c in enumerate(columns)])
+    spread = 3.0 / accuracy
+    first = values.agg(*[F.struct(F.count(v).alias("n"), _bracket(v, spread, accuracy).alias("bracket")).alias(v) for v in values.columns]).first()
+    empty = [c for c, v in zip(columns, values.columns, strict=True) if not first[v]["n"]]
     if empty and fail_on_empty:
         raise EmptyColumnError(f"no values to take a median of in column(s) {', '.join(empty)}")
-    out = {c: None for c in empty}
-    live = [c for c in columns if n[c] > 0]
-    if not live:
-        return out
-    eps = 3.0 / accuracy
-    first = df.agg(*[F.percentile_approx(_values(df, c), F.lit([max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]),
-                                         accuracy).alias(f"b{i}") for i, c in enumerate(live)]).first()
-    bracket = {c: first[f"b{i}"] for i, c in enumerate(live)}
-
-    # Pass 2: how many values fall below each bracket.
-    below_aggs = [F.count_if(_values(df, c) < F.lit(bracket[c][0])).alias(f"l{i}") for i, c in enumerate(live)]
-    below_row = df.agg(*below_aggs).first()
-    below = {c: below_row[f"l{i}"] for i, c in enumerate(live)}
-
-    def middle_ranks(c):
-        return (n[c] - 1) // 2 + 1, n[c] // 2 + 1
-
-    ok, fallback = [], []
-    for c in live:
-        lo_rank, hi_rank = middle_ranks(c)
-        if below[c] < lo_rank:
-            ok.append(c)
-        else:
-            fallback.append(c)
-    # Pass 3: rank the bracketed values per column and pick the middle ones.
-    if ok:
-        parts = [df.select(F.lit(c).alias("col"), _values(df, c).alias("v"))
-                 .filter(F.col("v").between(bracket[c][0], bracket[c][1])) for c in ok]
-        inside = parts[0]
-        for p in parts[1:]:
-            inside = inside.unionByName(p)
-        counted = inside.groupBy("col", "v").agg(F.count(F.lit(1)).alias("k"))
-        w = Window.partitionBy("col").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counted.withColumn("cum", F.sum("k").over(w))
-        base = F.create_map(*[x for c in ok for x in (F.lit(c), F.lit(below[c]))])
-        target_lo = F.create_map(*[x for c in ok for x in (F.lit(c), F.lit(middle_ranks(c)[0]))])
-        target_hi = F.create_map(*[x for c in ok for x in (F.lit(c), F.lit(middle_ranks(c)[1]))])
-        pos = base[F.col("col")] + F.col("cum")
-        start = pos - F.col("k")
-        picked = ranked.select(
-            "col",
-            F.when((start < target_lo[F.col("col")]) & (pos >= target_lo[F.col("col")]), F.col("v")).alias("lo_v"),
-            F.when((start < target_hi[F.col("col")]) & (pos >= target_hi[F.col("col")]), F.col("v")).alias("hi_v"),
-        ).groupBy("col").agg(F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
-        found = {r["col"]: r for r in picked.collect()}
-        for c in ok:
-            r = found.get(c)
-            if r is None or r["lo_v"] is None or r["hi_v"] is None:
-                fallback.append(c)
-            else:
-                out[c] = (r["lo_v"] + r["hi_v"]) / 2.0 if r["lo_v"] != r["hi_v"] else r["lo_v"]
-    if fallback:
-        row = df.agg(*[F.median(_values(df, c)).alias(f"m{i}") for i, c in enumerate(fallback)]).first()
-        for i, c in enumerate(fallback):
-            out[c] = row[f"m{i}"]
-    return out
+    counts = {v: first[v]["n"] for v in values.columns if first[v]["n"]}
+    if not counts:
+        return dict.fromkeys(columns)
+    brackets = {v: first[v]["bracket"] for v in counts}
+    middle = {v: ((n - 1) // 2 + 1, n // 2 + 1) for v, n in counts.items()}
+
+    below: dict = {}
+    missed = list(counts)
+    while missed:
+        row = values.agg(*[F.struct(F.count_if(F.col(v) < brackets[v][0]).alias("below"), F.count_if(F.col(v) <= brackets[v][1]).alias("upto"))
+                           .alias(v) for v in missed]).first()
+        below |= {v: row[v]["below"] for v in missed}
+        missed = [v for v in missed if not row[v]["below"] < middle[v][0] <= middle[v][1] <= row[v]["upto"]]
+        if missed:
+            spread = min(0.5, 10 * spread)
+            brackets |= values.agg(*[_bracket(v, spread, accuracy).alias(v) for v in missed]).first().asDict()
+
+    inside = values.select(F.inline(F.filter(
+        F.array(*[F.struct(F.lit(v).alias("col"), F.lit(below[v]).cast("long").alias("before"), *[F.lit(rank).cast("long").alias(name) for name, rank in zip(("low", "high"), middle[v], strict=True)],
+                           F.when(F.col(v).between(*brackets[v]), F.col(v)).alias("v")) for v in counts]),
+        lambda item: item["v"].isNotNull())))
+    counted = inside.groupBy("col", "before", "low", "high", "v").agg(F.count(F.lit(1)).alias("k"))
+    upto = F.col("before") + F.sum("k").over(Window.partitionBy("col").orderBy("v"))
+    holds = [(F.col("upto") - F.col("k") < F.col(rank)) & (F.col("upto") >= F.col(rank)) for rank in ("low", "high")]
+    picked = counted.withColumn("upto", upto).groupBy("col").agg(*[F.max(F.when(held, F.col("v"))).alias(name) for held, name in zip(holds, "ab", strict=True)])
+    found = {r["col"]: r["a"] if r["a"] == r["b"] else (r["a"] + r["b"]) / 2.0 for r in picked.collect()}
+    return {c: found.get(v) for c, v in zip(columns, values.columns, strict=True)}
+
+
+def _bracket(value: str, spread: float, accuracy: int) -> Column:
+    """Values whose ranks are about ``spread`` of all below and above the middle."""
+    return F.percentile_approx(value, F.lit([0.5 - spread, 0.5 + spread]), accuracy)
 
 
 def approx_medians(df: DataFrame, columns, accuracy: int = 10_000, fail_on_empty: bool = False) -> dict:

@@ -126,12 +126,9 @@ def roc_curve(scored: DataFrame, pd_col: str = "PD", label: str = C.LABEL) -> Da
     # Three class totals: the only figures that reach the driver.
     t = counts.agg(F.sum("POS").alias("P"), F.sum("NEG").alias("N"), F.count(F.lit(1)).alias("K")).first()
     n_pos, n_neg, k = float(t["P"] or 0), float(t["N"] or 0), int(t["K"] or 0)
-    nxt = ranked.select((F.col("ROW_INDEX") - 1).alias("ROW_INDEX"),
-                        F.col("POS").alias("NEXT_POS"), F.col("NEG").alias("NEXT_NEG"))
-    joined = ranked.join(nxt, "ROW_INDEX", "left")
     keep = ((F.col("ROW_INDEX") == 0) | (F.col("ROW_INDEX") == F.lit(k - 1))
             | (F.col("POS") != F.col("NEXT_POS")) | (F.col("NEG") != F.col("NEXT_NEG")))
-    points = joined.filter(keep).select(
+    points = ranked.filter(keep).select(
         F.col("ROW_INDEX").alias("_i"), F.col("S").cast("double").alias("THRESHOLD"),
         F.try_divide(F.col("CUM_NEG").cast("double"), F.lit(n_neg)).alias("FPR"),
         F.try_divide(F.col("CUM_POS").cast("double"), F.lit(n_pos)).alias("TPR"))
@@ -159,10 +156,8 @@ def pd_density(scored: DataFrame, pd_col: str = "PD", label: str = C.LABEL, bins
     def edge(i):
         return F.when(i >= bins, F.col("hi0")).otherwise(F.col("lo0") + i.cast("double") * F.col("w"))
 
-    # One row per label: bounded by the number of label values.
-    r = F.broadcast(ranges)
     guess = F.least(F.greatest(F.floor((x - F.col("lo0")) / F.col("w")), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = scored.filter(x.isNotNull()).join(r, label).withColumn("_g", guess)
+    binned = scored.filter(x.isNotNull()).join(ranges, label).withColumn("_g", guess)
     fixed = (F.when(x < edge(F.col("_g")), F.col("_g") - 1)
              .when((F.col("_g") < bins - 1) & (x >= edge(F.col("_g") + 1)), F.col("_g") + 1)
              .otherwise(F.col("_g")))

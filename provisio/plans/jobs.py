@@ -8,6 +8,8 @@ lazy DataFrame (jobs that write tables return what they wrote).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from provisio import config as C
@@ -15,7 +17,7 @@ from provisio.operators import exposure as exposure_ops
 from provisio.operators import feed as feed_ops
 from provisio.operators import features, loss, quality, reports, staging, vintage as vintage_ops
 from provisio.operators import split, validation
-from provisio.plans import ecl_run, model_run, month_end, refresh
+from provisio.plans import ecl_run, model_run, month_end, refresh, saved_model
 from provisio.sources import tables
 from provisio.sources.store import TableStore
 
@@ -136,8 +138,7 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     apps = _apps(spark, folder)
-    spec = features.learn_spec(apps)
-    return reports.class_distribution(apps, len(set(spec.names)))
+    return reports.class_distribution(apps, len(set(features.input_names(features.learn_levels(apps)))))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,19 +175,27 @@ def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return model_run.coefficients(spark, fitted)
 
 
+def _from_fit(spark: SparkSession, folder: str, name: str, compute: Callable[[DataFrame], DataFrame], *order: str) -> DataFrame:
+    """Fit the model, write what ``compute`` makes of all scores as table ``name``, and release the scores."""
+    fitted = model_run.fit_pd(_apps(spark, folder))
+    written = TableStore(spark).write(compute(fitted.scored), name)
+    fitted.scored.unpersist()
+    return written.orderBy(*order)
+
+
 def fitted_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve of the fitted PD on the test part."""
-    return validation.roc_curve(model_run.fit_pd(_apps(spark, folder)).scored.filter("IS_TEST"))
+    return _from_fit(spark, folder, "fitted_roc_curve", lambda scored: validation.roc_curve(scored.filter("IS_TEST")), "FPR", "TPR")
 
 
 def fitted_pd_density(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram density of the fitted PD per label, over all applications."""
-    return validation.pd_density(model_run.fit_pd(_apps(spark, folder)).scored)
+    return _from_fit(spark, folder, "fitted_pd_density", validation.pd_density, C.LABEL, "BIN")
 
 
 def pd_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted PD against the default rate observed on the test part."""
-    return validation.calibration(model_run.fit_pd(_apps(spark, folder)).scored.filter("IS_TEST"))
+    return _from_fit(spark, folder, "pd_calibration", lambda scored: validation.calibration(scored.filter("IS_TEST")), "BIN")
 
 
 def _full_run(spark: SparkSession, folder: str) -> ecl_run.RunOutputs:
@@ -208,6 +217,17 @@ def ecl_run_with_history(spark: SparkSession, folder: str) -> DataFrame:
     return _full_run(spark, folder).results
 
 
+def application_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the model, then score the applications as a stream with what was saved."""
+    from provisio.streaming.scoring_stream import run_scoring_stream
+    from provisio.streaming.staging_stream import stream_path
+    store = TableStore(spark)
+    fitted = model_run.fit_pd(_apps(spark, folder))
+    fitted.scored.unpersist()
+    saved_model.save_model(store, fitted)
+    return run_scoring_stream(spark, stream_path(folder, "application_train"), saved_model.load_model(store))
+
+
 # Feed -----------------------------------------------------------------------
 
 def feed_history_merge(spark: SparkSession, folder: str) -> DataFrame:

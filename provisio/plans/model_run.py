@@ -19,20 +19,24 @@ from provisio import config as C
 from provisio.operators import features, model, scaling, split, validation
 
 
+# What losses need beside the PD goes along with it, so that they need no join back to the applications.
+KEPT = (C.CLIENT, C.LABEL, C.REALTY_FLAG, "AMT_CREDIT")
+
+
 @dataclass
 class FittedModel:
     spec: features.FeatureSpec
     scaler: scaling.Standardizer
     weights: dict
     model: model.PDModel
-    scored: DataFrame        # SK_ID_CURR, TARGET, IS_TEST, PD for every application
+    scored: DataFrame        # KEPT, IS_TEST and PD for every application
 
 
 def fit_pd(apps: DataFrame, test_share: float = C.TEST_SHARE, seed: int = C.SPLIT_SEED,
            inverse_reg: float = C.INVERSE_REGULARISATION, balanced: bool = True) -> FittedModel:
     spec = features.learn_spec(apps)
     cols = features.feature_cols(spec)
-    wide = features.feature_frame(apps, spec)
+    wide = features.feature_frame(apps, spec, keep=KEPT)
     parted = split.stratified_split(wide, test_share=test_share, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = parted.filter(~F.col("IS_TEST"))
     scaler = scaling.fit_standardizer(train, cols)
@@ -40,7 +44,7 @@ def fit_pd(apps: DataFrame, test_share: float = C.TEST_SHARE, seed: int = C.SPLI
     scaled = scaler.transform(parted)
     fitted = model.fit_pd_model(scaled.filter(~F.col("IS_TEST")), cols, spec.names, weights,
                                 inverse_reg=inverse_reg)
-    scored = model.score(scaled, fitted, keep=[C.CLIENT, C.LABEL, "IS_TEST"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = model.score(scaled, fitted, keep=[*KEPT, "IS_TEST"]).persist(StorageLevel.MEMORY_AND_DISK)
     scored.count()
     parted.unpersist()
     return FittedModel(spec, scaler, weights, fitted, scored)

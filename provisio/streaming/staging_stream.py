@@ -1,26 +1,28 @@
 """Staging kept current while history rows arrive as a stream of files.
 
 A late row changes the previous-DPD chain of every later row of its loan, and
-may raise the loan's latest month, so a micro-batch restages each loan it
-touches from all of that loan's rows seen so far. Each batch:
-
-1. stores its raw rows as ``raw/batch=<id>`` (overwrite, so a replay is
-   harmless);
-2. restages the touched loans from all raw rows of those loans (a semi join
-   on the loan key, then the batch staging operator);
-3. writes the staged table as the previous version without the touched
-   loans plus their restaged rows, and the client table over it.
-
-After the stream has seen every row, the staged table equals the batch
-staging view over the whole history and the client table equals the batch
-client stage, whatever the order and batch split of the files.
+may raise the loan's latest month, so its loan has to be staged anew. All state
+is split into buckets by a hash of the loan. Each micro-batch:
+
+1. stores its raw rows as ``raw/batch=<id>``, by bucket;
+2. stages the buckets that it touches from all their raw rows, and replaces
+   those buckets of the staged table; other buckets' files stay as they are;
+3. replaces the same buckets of the client summaries. A loan lies in one
+   bucket, so a client's stage follows from its summaries.
+
+A batch that is replayed after a failure writes the same rows again, so
+restarts neither lose nor repeat any. After the stream has seen every row, the
+staged table equals the batch staging view over the whole history and the
+client table equals the batch client stage, whatever the order and batch split
+of the files.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +30,6 @@ from provisio import config as C
 from provisio.operators import staging
 from provisio.sources.schemas import HISTORY
 from provisio.sources.tables import conform
-from provisio.streaming import versions
 
 STAGED_SCHEMA = ("SK_ID_CURR bigint, SK_ID_PREV bigint, MONTHS_BALANCE bigint, SK_DPD bigint, "
                  "SK_DPD_PREV_MONTH bigint, IFRS9_STAGE int, LATEST_MONTH bigint")
@@ -53,39 +54,50 @@ def default_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _process(spark: SparkSession, state: str):
+def loan_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(C.LOAN), F.lit(buckets)).cast("int")
+
+
+def _process(spark: SparkSession, state: str, buckets: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(batch, HISTORY, "pos_cash_balance")
-        rows.write.mode("overwrite").parquet(f"{state}/raw/batch={batch_id}")
-        raw = _raw_upto(spark, state, batch_id)
-        touched = rows.select(C.LOAN).distinct()
-        restaged = staging.monthly_stage(raw.join(touched, C.LOAN, "left_semi"))
-        last = versions.latest_version(spark, state, before=batch_id)
-        if last is not None:
-            prev = spark.read.schema(STAGED_SCHEMA).parquet(versions.version_path(state, "staged", last))
-            staged = prev.join(touched, C.LOAN, "left_anti").unionByName(restaged)
-        else:
-            staged = restaged
-        versions.write_version(staged, state, "staged", batch_id)
-        current = spark.read.schema(STAGED_SCHEMA).parquet(versions.version_path(state, "staged", batch_id))
-        versions.write_version(staging.client_stage(current), state, "clients", batch_id)
-        versions.record_version(spark, state, batch_id)
+        rows = conform(batch, HISTORY, "pos_cash_balance").withColumn("bucket", loan_bucket(buckets))
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/raw/batch={batch_id}")
+        # At most one number for each bucket.
+        touched = [r["bucket"] for r in spark.read.schema(f"{C.LOAN} bigint, bucket int").parquet(f"{state}/raw/batch={batch_id}")
+                   .select("bucket").distinct().collect()]
+        raw = spark.read.option("basePath", f"{state}/raw").parquet(f"{state}/raw")
+        raw = raw.where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
+        staged = staging.monthly_stage(conform(raw, HISTORY, "pos_cash_balance")).withColumn("bucket", loan_bucket(buckets))
+        _replace_buckets(staged, f"{state}/staged")
+        current = _buckets(spark, f"{state}/staged", STAGED_SCHEMA).where(F.col("bucket").isin(touched))
+        latest = current.where(F.col(C.MONTH) == F.col("LATEST_MONTH"))
+        _replace_buckets(latest.groupBy("bucket", C.CLIENT).agg(
+            F.max("IFRS9_STAGE").alias("CURRENT_STAGE"), F.max(C.DPD).alias("MAX_DPD"), F.count_distinct(C.LOAN).alias("NUM_LOANS")), f"{state}/clients")
     return handle
 
 
-def _raw_upto(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    # Raw rows of batches up to this one (a replayed batch never sees later ones).
-    raw = spark.read.parquet(f"{state}/raw")
-    return conform(raw.filter(F.col("batch") <= batch_id), HISTORY, "pos_cash_balance")
+def _replace_buckets(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def _buckets(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all buckets; none before the first batch."""
+    try:
+        return spark.read.schema(f"{schema}, bucket int").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], f"{schema}, bucket int")
+        raise
 
 
 def start_staging_stream(spark: SparkSession, source: str, checkpoint: str, glob: str | None = None,
-                         files_per_batch: int | None = 1, trigger_once: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, trigger_once: bool = True, buckets: int = 16) -> StreamingQuery:
     """Start the stream over history files in folder ``source``.
 
     ``glob`` restricts the files read (for a folder holding other tables);
     ``trigger_once`` processes what is there and stops (availableNow), else
-    the query keeps running and picks up new files as they land.
+    the query keeps running and picks up new files as they land. ``buckets`` must stay the same for
+    a checkpoint; more of them make small batches cheaper.
     """
     reader = spark.readStream.schema(HISTORY)
     if glob:
@@ -94,17 +106,18 @@ def start_staging_stream(spark: SparkSession, source: str, checkpoint: str, glob
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     state = f"{checkpoint}/state"
-    writer = stream.writeStream.foreachBatch(_process(spark, state)).option("checkpointLocation", f"{checkpoint}/query")
+    writer = stream.writeStream.foreachBatch(_process(spark, state, buckets)).option("checkpointLocation", f"{checkpoint}/query")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def staged_table(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return versions.read_latest(spark, f"{checkpoint}/state", "staged", STAGED_SCHEMA)
+    return _buckets(spark, f"{checkpoint}/state/staged", STAGED_SCHEMA).drop("bucket")
 
 
 def client_table(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return versions.read_latest(spark, f"{checkpoint}/state", "clients", CLIENT_SCHEMA)
+    summaries = _buckets(spark, f"{checkpoint}/state/clients", CLIENT_SCHEMA)
+    return summaries.groupBy(C.CLIENT).agg(F.max("CURRENT_STAGE").alias("CURRENT_STAGE"), F.max("MAX_DPD").alias("MAX_DPD"), F.sum("NUM_LOANS").alias("NUM_LOANS"))
 
 
 def run_staging_stream(spark: SparkSession, source: str, checkpoint: str | None = None,

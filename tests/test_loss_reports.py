@@ -4,7 +4,7 @@ import pytest
 
 from provisio.operators import loss, reports, stress
 
-APPS = "SK_ID_CURR long, FLAG_OWN_REALTY string, AMT_CREDIT double"
+SCORED = "SK_ID_CURR long, PD double, FLAG_OWN_REALTY string, AMT_CREDIT double"
 # (client, PD, realty flag, credit, history stage or None when the client has no history)
 CLIENTS = [
     (1, 0.2, "Y", 100000.0, 2), (2, 0.06, "N", 200000.0, 1), (3, 0.456, None, 40000.0, 2),
@@ -14,11 +14,10 @@ CLIENTS = [
 
 @pytest.fixture()
 def results(spark):
-    apps = spark.createDataFrame([(c, f, a) for c, _, f, a, _ in CLIENTS], APPS)
-    scored = spark.createDataFrame([(c, p) for c, p, _, _, _ in CLIENTS], "SK_ID_CURR long, PD double")
+    scored = spark.createDataFrame([c[:4] for c in CLIENTS], SCORED)
     stages = spark.createDataFrame([(c, s) for c, _, _, _, s in CLIENTS if s is not None],
                                    "SK_ID_CURR long, CURRENT_STAGE int")
-    return loss.ecl_results(apps, scored, stages)
+    return loss.ecl_results(scored, stages)
 
 
 def test_results_rows(results):

@@ -115,8 +115,8 @@ def test_objects_are_found_by_other_sessions(spark, data_dir):
     apps = tables.read_applications(spark, f"{folder}/application_train.parquet")
     history = tables.read_history(spark, f"{folder}/pos_cash_balance.parquet")
     staged = staging.monthly_stage(history)
-    scored = apps.select("SK_ID_CURR", ((F.col("SK_ID_CURR") % 997 + 1) / 1000).alias("PD"))
-    results = loss.ecl_results(apps, scored, staging.client_stage(staged))
+    scored = apps.select("SK_ID_CURR", "FLAG_OWN_REALTY", "AMT_CREDIT", ((F.col("SK_ID_CURR") % 997 + 1) / 1000).alias("PD"))
+    results = loss.ecl_results(scored, staging.client_stage(staged))
     first, second = ({r.OBJECT_NAME: r.ROW_COUNT for r in refresh.publish_all(store, apps, history, results).collect()} for _ in range(2))
     assert first == second and len(first) == 10 and first["pos_cash_balance"] == history.count()
     assert spark.read.parquet(store.path_of("ecl_results")).count() == first["ecl_results"]

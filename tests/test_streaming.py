@@ -1,11 +1,15 @@
 """Streams over split, out-of-order history files equal the batch results, across restarts."""
 
+import glob
 import os
 
+from pyspark.sql import functions as F
+
 from provisio.operators import staging
-from provisio.plans import jobs
+from provisio.plans import jobs, model_run, saved_model
 from provisio.sources import tables
-from provisio.streaming import feed_stream, staging_stream
+from provisio.sources.store import TableStore
+from provisio.streaming import feed_stream, scoring_stream, staging_stream
 
 
 def _sorted(rows):
@@ -41,7 +45,6 @@ def test_feed_stream_counts_late_rows(spark, data_dir, scratch):
     feed_stream.run_feed_arrivals(spark, src + "/*", cp, glob=None)
     fd.filter("INGESTED_AT < '2026-04-01'").coalesce(1).write.parquet(os.path.join(src, "old"))
     got = feed_stream.run_feed_arrivals(spark, src + "/*", cp, glob=None).collect()
-    from pyspark.sql import functions as F
     want = (fd.withColumn("DAY", feed_stream.utc_day(F.col("INGESTED_AT"))).groupBy("DAY")
             .agg(F.count(F.lit(1)).alias("ROWS"), F.count_distinct("SK_ID_PREV").alias("LOANS"),
                  F.count_if(F.col("MONTHS_BALANCE") == 0).alias("NEW_MONTH_ROWS"),
@@ -61,3 +64,42 @@ def test_registered_streams_read_single_files_and_folders(spark, data_dir, scrat
         arrived = _sorted(jobs.feed_arrivals_by_day(spark, folder).collect())
         assert arrived and arrived == (days or arrived)
         days = arrived
+
+
+def test_a_batch_leaves_other_buckets_alone(spark, data_dir, scratch):
+    hist = tables.read_history(spark, os.path.join(data_dir, "sf0.001", "pos_cash_balance.parquet"))
+    hist.coalesce(1).write.parquet(f"{scratch}/in/a")
+    staging_stream.run_staging_stream(spark, f"{scratch}/in/*", f"{scratch}/cp")
+    loan = hist.first().SK_ID_PREV
+
+    def files():
+        return {path for path in glob.glob(f"{scratch}/cp/state/*/bucket=*/*.parquet")}
+
+    before = files()
+    late = hist.where(F.col("SK_ID_PREV") == loan).limit(1).withColumn("SK_DPD", F.lit(500).cast("long"))
+    late.coalesce(1).write.parquet(f"{scratch}/in/b")
+    staging_stream.run_staging_stream(spark, f"{scratch}/in/*", f"{scratch}/cp")
+    bucket = spark.range(1).select(F.lit(loan).alias("SK_ID_PREV")).select(staging_stream.loan_bucket(16)).first()[0]
+    assert {os.path.basename(os.path.dirname(path)) for path in before ^ files()} == {f"bucket={bucket}"}
+    assert _sorted(staging_stream.staged_table(spark, f"{scratch}/cp").collect()) == _sorted(staging.monthly_stage(hist.union(spark.read.parquet(f"{scratch}/in/b"))).collect())
+
+
+def test_saved_model_scores_a_stream(spark, data_dir, scratch):
+    """Scores equal the fitted run's, across a restart, and unknown categories count as missing."""
+    apps = tables.read_applications(spark, os.path.join(data_dir, "sf0.001", "application_train.parquet"))
+    fitted = model_run.fit_pd(apps)
+    want = {r.SK_ID_CURR: r.PD for r in fitted.scored.collect()}
+    fitted.scored.unpersist()
+    store = TableStore(spark)
+    saved_model.save_model(store, fitted)
+    model = saved_model.load_model(store)
+    halves = apps.where("SK_ID_CURR % 2 = 0"), apps.where("SK_ID_CURR % 2 = 1")
+    assert scoring_stream.scored_table(spark, f"{scratch}/cp").count() == 0
+    for half, name in zip(halves, "ab", strict=True):
+        half.drop("TARGET").repartition(2).write.parquet(f"{scratch}/in/{name}")
+        for _ in range(2):  # the second run is a restart with nothing new
+            got = scoring_stream.run_scoring_stream(spark, f"{scratch}/in/*", model, f"{scratch}/cp", files_per_batch=1).collect()
+    assert len(got) == len(want) and all(abs(r.PD - want[r.SK_ID_CURR]) < 1e-9 and r.SCORE == 300 + (1 - r.PD) * 550 for r in got)
+    odd = apps.limit(5)
+    both = [model.scores(odd.withColumn("NAME_EDUCATION_TYPE", F.lit(value).cast("string"))).collect() for value in ("made up", None)]
+    assert both[0] == both[1]
