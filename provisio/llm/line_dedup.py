@@ -60,7 +60,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Rows that repeat both key and text are one document and come out alike. Null keys come first.
     A column of ``docs`` named ``lines_removed`` is replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    names = [F.col(key).alias("key"), F.xxhash64(text).alias("version")]
+    rows = docs.select(F.struct("*").alias("row"), *names)
 
     def windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -70,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 yield part[["key", "version"]].iloc[texts].assign(low=low.view(np.int64), high=high.view(np.int64), place=places.astype(np.int32))
 
     key_type = docs.schema[key].dataType.simpleString()
-    narrow = rows.select("key", "version", "text").where("text is not null")
+    narrow = docs.select(*names, F.col(text).alias("text")).where("text is not null")
     windows = stored(narrow.mapInPandas(windows_of, f"key {key_type}, version long, low long, high long, place int"))
     spot = F.struct("key", "version", "place")
     repeated = stored(windows.groupBy("low", "high").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
@@ -90,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     touched = F.col("windows").isNotNull()
     same = rows["key"].eqNullSafe(later["key"]) & (rows["version"] == later["version"])
-    joined = rows.join(later, same, "left").select("row", rows["text"], "windows")
+    joined = rows.join(later, same, "left").select("row", F.col("row")[text].alias("text"), "windows")
     changed = joined.select("row", "text", touched.alias("touched"), cleaned(F.when(touched, F.col("text")), F.col("windows")).alias("clean"))
     result = {text: F.when(F.col("touched"), F.col("clean.text")).otherwise(F.col("text")), "lines_removed": F.coalesce("clean.removed", F.lit(0))}
     return with_results(changed, "row", result).select(*docs.drop("lines_removed").columns, "lines_removed")

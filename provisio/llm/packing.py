@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provisio.llm.hilbert import hilbert_index
-from provisio.llm.store import shuffle_partitions, stored
+from provisio.llm.store import stored
 from provisio.llm.tokens import tokenizer_file, word_ids
 
 _HASHED, _DIMENSIONS, _BITS = 512, 3, 10
+_PARTITION_IDS = 4_000_000
 
 
 def curve_keys(counts: np.ndarray) -> np.ndarray:
@@ -54,13 +55,15 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int =
                 part = batch.iloc[low : low + 256]
                 ids = [encoder.of(value) + end for value in part["text"]]
                 counts = np.stack([np.bincount(np.frombuffer(value, "<u2")[:-1] % _HASHED, minlength=_HASHED) for value in ids])
-                yield pd.DataFrame({"key": part["key"], "curve": curve_keys(counts), "ids": ids})
+                yield pd.DataFrame({"key": part["key"], "curve": curve_keys(counts), "size": counts.sum(axis=1) + 1, "ids": ids})
 
     key_type = docs.schema[key].dataType.simpleString()
     tokens = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-                    .mapInPandas(encoded, f"key {key_type}, curve long, ids binary"))
+                    .mapInPandas(encoded, f"key {key_type}, curve long, size long, ids binary"))
     order = ["curve", "key", F.crc32("ids")]
-    ranged = tokens.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    # Large partitions, as each may leave a part-filled sequence.
+    partitions = 1 + (tokens.agg(F.sum("size")).first()[0] or 0) // _PARTITION_IDS
+    ranged = tokens.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     pieces = ranged.select("key", "ids", F.spark_partition_id().cast("long").alias("part")).mapInArrow(
         _cut(length), f"key {key_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return pieces.withColumnRenamed("key", key)

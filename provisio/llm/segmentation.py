@@ -227,6 +227,27 @@ def _portions(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
+def _model_file(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def decode_ids(rows: DataFrame, ids: str = "ids", model: str | None = None) -> DataFrame:
+    """``rows`` with ``text``, the text that the piece ids in ``ids`` stand for, whatever its segmentation.
+
+    Null ids give null, and no ids the empty text. Ids outside the vocabulary, or null among others, are an error.
+    A column of ``rows`` named ``text`` is replaced. ``model`` is as in ``sample_segmentations``.
+    """
+    path = _model_file(model)
+
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        known = values.notna()
+        texts = pieces_of(path).processor.decode([value.tolist() for value in values[known]])
+        return pd.Series(texts, index=values.index[known], dtype=object).reindex(values.index)
+
+    return rows.withColumn("text", decoded(ids))
+
+
 def sample_segmentations(docs: DataFrame, key: str = "doc_id", text: str = "text", samples: int = 2, seed: int = 0,
                          model: str | None = None) -> DataFrame:
     """Up to ``samples`` distinct random segmentations of every whole text, drawn without replacement.
@@ -238,7 +259,7 @@ def sample_segmentations(docs: DataFrame, key: str = "doc_id", text: str = "text
     fewer rows; null and empty texts give one without ids. ``model`` is a SentencePiece file, by
     default the BPE model with byte fallback in the folder that TOKENIZER_DIR names.
     """
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = _model_file(model)
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = pieces_of(path)

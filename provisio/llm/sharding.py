@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from provisio.llm.hilbert import hilbert_index
-from provisio.llm.store import shuffle_partitions, stored, with_results
+from provisio.llm.store import stored, stored_bytes, with_results
+
+_PARTITION_BYTES = 32_000_000
 
 
 def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], key: str, shards: int, bits: int = 8) -> DataFrame:
@@ -24,20 +26,22 @@ def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], key: str, sha
     that repeat a key get places of their own. Columns named like a result are replaced.
     """
     named = {f"d{i}": value for i, value in enumerate(dimensions.values())}
-    table = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), *(value.alias(name) for name, value in named.items()))
-    table = _numbers(table, list(named))
+    table = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), stored_bytes(rows).alias("bytes"), *(value.alias(name) for name, value in named.items()))
+    words = [name for name in named if isinstance(table.schema[name].dataType, StringType)]
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = table.agg(*(F.percentile_approx(name, F.lit(steps), 100 << bits).alias(name) for name in named)).first()
-    edges = [np.array(cuts[name] or [], dtype=np.float64) for name in named]
+    cuts = table.agg(F.sum("bytes").alias("bytes"), *(
+        F.percentile_approx(name, F.lit(steps), 100 << bits).alias(name) for name in named if name not in words)).first()
+    edges = [_string_cuts(table, name, 1 << bits) if name in words else np.array(cuts[name] or [], dtype=np.float64) for name in named]
 
     @F.pandas_udf(LongType())
     def curve(*values: pd.Series) -> pd.Series:
-        cells = [np.searchsorted(edge, value.fillna(-np.inf).to_numpy(np.float64), side="left") for edge, value in zip(edges, values, strict=True)]
+        cells = [np.searchsorted(edge, value.fillna("").to_numpy(object) if edge.dtype == object else value.fillna(-np.inf).to_numpy(np.float64), side="left")
+                 for edge, value in zip(edges, values, strict=True)]
         return pd.Series(hilbert_index(np.column_stack(cells), bits))
 
     order = ["curve", "key"]
     ordered = (table.select("row", "key", curve(*named).alias("curve"))
-               .repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+               .repartitionByRange(1 + (cuts["bytes"] or 0) // _PARTITION_BYTES, *order).sortWithinPartitions(*order)
                .select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place")))
     ordered = stored(ordered)
     # One row for each partition, so these totals over all of them stay small.
@@ -50,15 +54,19 @@ def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], key: str, sha
     return with_results(ordered.join(parts, "part"), "row", {"shard": shard, "slot": rank - first})
 
 
-def _numbers(table: DataFrame, names: list[str]) -> DataFrame:
-    """Strings as numbers in the same order: the six bytes after the prefix that all values share."""
-    strings = [name for name in names if isinstance(table.schema[name].dataType, StringType)]
-    if not strings:
-        return table
-    ends = table.agg(*(f(name).alias(f"{name}_{f.__name__}") for name in strings for f in (F.min, F.max))).first()
-    for name in strings:
-        low, high = (ends[f"{name}_{f}"] or "" for f in ("min", "max"))
-        shared = next((i for i, (a, b) in enumerate(zip(low, high, strict=False)) if a != b), min(len(low), len(high)))
-        after = F.substring(F.encode(F.substring(name, shared + 1, 6), "UTF-8"), 1, 6)
-        table = table.withColumn(name, F.when(F.col(name).isNotNull(), F.conv(F.rpad(F.hex(after), 12, "0"), 16, 10).cast("long")))
-    return table
+def _string_cuts(table: DataFrame, name: str, steps: int) -> np.ndarray:
+    """The values that end each of ``steps`` equal parts of the column's rows in order, compared as a whole.
+
+    Rows are counted for each value first. Running totals are taken within ranges of values, so no
+    task orders all of them; a value that fills several parts is repeated.
+    """
+    counted = table.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = stored(counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    totals = ranged.groupBy("part").agg(F.sum("n").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ends = (ranged.join(totals, "part").withColumn("upto", upto)
+            .select("value", F.expr(f"(upto - n) * {steps} div total").alias("low"), F.expr(f"upto * {steps} div total").alias("high")))
+    found = sorted((r["low"], r["high"], r["value"]) for r in ends.where("low < high").collect())  # at most ``steps`` values
+    return np.array([value for low, high, value in found for _ in range(low, min(high, steps - 1))], dtype=object)

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,10 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a temporary one only where that is unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine takes a temporary folder; on a cluster it is an
+    error, as the executors couldn't read one.
+    """
     context = spark.sparkContext
     folder = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if folder is None:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="provisio-"))
         folder = context.getCheckpointDir()
     return folder
@@ -37,8 +44,10 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def stored_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: those of its strings and binaries, and eight for any other column."""
+    long = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    return sum(long, F.lit(8 * len(df.columns)).cast("long"))
 
 
 def with_results(df: DataFrame, row: str, results: dict[str, Column]) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from provisio.llm import fingerprints, jobs, language, licenses, line_dedup, line_parts, near_copies, near_vectors, packing, segmentation, sharding, token_counts, tokens
 from provisio.llm.hilbert import hilbert_index
 from provisio.llm.probminhash import probminhash
@@ -163,6 +164,47 @@ def test_shards_are_even(odd):
     assert len(slots) == 4 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_shards_order_strings_by_their_whole_value(spark):
+    """A long common prefix beside an empty value doesn't merge values: they stay in ranges of their own."""
+    names = ["", *(f"common-crawl-{year}" for year in range(2015, 2022))]
+    rows = [(i, names[i % 8]) for i in range(800)] + [(800, None)]
+    got = sharding.hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string"), {"source": F.col("source")}, "doc_id", 8).collect()
+    found = defaultdict(set)
+    for r in got:
+        found[r["source"]].add(r["shard"])
+    assert all(len(shards) <= 2 for shards in found.values())
+    assert [min(found[name]) for name in names] == sorted(min(found[name]) for name in names) and found[None] == {0}
+
+
+def test_sequences_have_little_padding(spark, odd):
+    """Also where Spark shuffles into many partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        lengths = [r["n"] for r in packing.pack(odd).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(n < 1024 for n in lengths) <= 1 and packing.pack(odd.limit(0)).count() == 0
+
+
+def test_empty_tables_give_no_rows(odd):
+    none = odd.limit(0)
+    assert sharding.hilbert_shards(none, {"lang": F.col("lang"), "size": F.length("text")}, "doc_id", 4).count() == 0
+    assert fingerprints.spliced_fingerprints(none).count() == 0 and token_counts.length_histogram(none).count() == 0
+    assert segmentation.sample_segmentations(none).count() == 0 and licenses.scan_licenses(none.withColumn("path", F.lit("a"))).count() == 0
+    assert near_vectors.near_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
+
+
+def test_pipeline_stages_keep_columns(spark, odd):
+    """Also columns named like results, with or without n_chars."""
+    docs = odd.withColumns({"score": F.lit(5), "component_id": F.lit("c"), "lang": F.lit("en")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, "").dtypes == docs.dtypes
+    left = corpus_pipeline.without_repeated_lines(spark, docs.withColumn("n_chars", F.lit(-1)), "").collect()
+    assert all(r["score"] == 5 and r["component_id"] == "c" and r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in left)
+    assert all(r["kept"] in ("k", None) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect())
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
@@ -196,11 +238,10 @@ def test_fingerprints_of_short_texts_survive_edits(spark):
 
 
 def test_segmentations_decode_to_the_text(odd):
-    processor = segmentation.pieces_of(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).processor
     texts = {r["doc_id"]: r["text"] for r in odd.where("doc_id > 5").collect()}
     found = defaultdict(list)
-    for r in segmentation.sample_segmentations(odd.where("doc_id > 5"), samples=3).collect():
-        assert processor.decode(r["ids"]) == (texts[r["doc_id"]] or "") and -np.inf < r["log_inclusion"] <= 0
+    for r in segmentation.decode_ids(segmentation.sample_segmentations(odd.where("doc_id > 5"), samples=3)).collect():
+        assert r["text"] == (texts[r["doc_id"]] or "") and -np.inf < r["log_inclusion"] <= 0
         found[r["doc_id"]].append(tuple(r["ids"]))
     assert set(found) == set(texts) and all(len(set(ids)) == len(ids) for ids in found.values()) and len(found[6]) == 3
 
