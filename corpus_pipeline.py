@@ -12,21 +12,36 @@ from provisio.llm.packing import pack
 from provisio.llm.store import read_table, stored
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with column names that no result has, and the new name of each."""
+    private = {name: f"document_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*private.values()), private
+
+
+def _restored(docs: DataFrame, private: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(name).alias(own) for own, name in private.items()))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is more likely in one of the labelled languages than in all others."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    rows, private = _apart(docs)
+    found = identify_languages(rows, fit_languages(docs), private["text"])
+    return _restored(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)), private)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that occurred in earlier ones; ``n_chars`` follows the text."""
-    cleaned = remove_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without passages that occurred in earlier ones; ``n_chars``, if there, follows the text."""
+    rows, private = _apart(docs)
+    cleaned = _restored(remove_repeated_lines(rows, private["doc_id"], private["text"]), private)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies(docs).where("kept").select(docs.columns)
+    rows, private = _apart(docs)
+    return _restored(near_copies(rows, private["doc_id"], private["text"]).where("kept"), private)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
