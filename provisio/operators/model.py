@@ -8,8 +8,9 @@ Arrow batches into a NumPy matrix and returns its partial gradient, Hessian
 and loss; one aggregation sums the partials, and only that (d+1)² block of
 numbers reaches the driver, which solves the small Newton system. For the
 few dozen inputs of a scorecard this converges to a gradient norm far below
-1e-6 of the starting one in about ten passes. Partials are summed in two
-levels (per task, then on at most 64 tasks), so the driver's share does not
+1e-6 of the one at zero. The solver starts at the optimum of a bounded sample,
+so one to three passes over all rows finish it. Partials are summed in two
+levels (per task, then on far fewer tasks), so the driver's share does not
 grow with the number of partitions.
 
 ``solver="lbfgs"`` uses MLlib's LogisticRegression instead, with λ = 1/(C·Σwᵢ)
@@ -22,6 +23,7 @@ model needs no Python and no model broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +37,10 @@ from pyspark.sql import functions as F
 from provisio import config as C
 
 
+# Rows of the sample that gives the solver its start; the result doesn't depend on them.
+SAMPLE_ROWS = 20_000
+
+
 class ConvergenceError(RuntimeError):
     """The solver did not reach the requested precision."""
 
@@ -114,15 +120,33 @@ def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int) ->
     return np.sum([np.asarray(r["v"], dtype=float) for r in parts.collect()], axis=0)
 
 
-def _newton(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol: float):
+def _fitted(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol: float):
+    """Newton's method over all rows, from the optimum of a sample of about ``SAMPLE_ROWS``."""
+    rows = prepared.count()
+    sample = (prepared.sample(SAMPLE_ROWS / rows, seed=0) if rows > SAMPLE_ROWS else prepared).toPandas()
+    sample["_w"] *= rows / max(1, len(sample))
+
+    def sampled(theta: np.ndarray) -> np.ndarray:
+        return np.asarray(next(_partials(theta, d)([sample]))["v"][0])
+
+    theta, scale = np.zeros(d + 1), None
+    try:
+        theta, _, _ = _newton(sampled, theta, inverse_reg, max_iter, tol)
+        scale = float(np.linalg.norm(inverse_reg * sampled(np.zeros(d + 1))[1:d + 2]))
+    except (ConvergenceError, np.linalg.LinAlgError):
+        pass  # such as a sample without defaults: all rows decide from the start
     partitions = prepared.rdd.getNumPartitions()
-    theta = np.zeros(d + 1)
+    return _newton(lambda at: _reduce(prepared, at, d, partitions), theta, inverse_reg, max_iter, tol, scale)
+
+
+def _newton(sums: Callable[[np.ndarray], np.ndarray], theta: np.ndarray, inverse_reg: float, max_iter: int, tol: float, g0: float | None = None):
+    """The optimum, the number of passes, and its gradient's norm over ``g0``, the norm at zero or else at the start."""
+    d = len(theta) - 1
     penal = np.ones(d + 1)
     penal[-1] = 0.0          # the intercept is not penalised
-    g0 = None
     prev_obj, prev_theta, step = None, None, None
     for it in range(1, max_iter + 1):
-        vec = _reduce(prepared, theta, d, partitions)
+        vec = sums(theta)
         loss, g, h = vec[0], vec[1:d + 2], vec[d + 2:].reshape(d + 1, d + 1)
         obj = 0.5 * float(np.sum(penal * theta ** 2)) + inverse_reg * loss
         grad = penal * theta + inverse_reg * g
@@ -153,7 +177,7 @@ def fit_pd_model(train: DataFrame, columns: list, names: list, weights: dict, la
         return _fit_mllib(prepared, columns, names, inverse_reg, max_iter=C.MAX_ITER)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        theta, iters, ratio = _newton(prepared, len(columns), inverse_reg, max_iter, tol)
+        theta, iters, ratio = _fitted(prepared, len(columns), inverse_reg, max_iter, tol)
     finally:
         prepared.unpersist()
     return PDModel(list(names), list(columns), [float(b) for b in theta[:-1]], float(theta[-1]), iters, ratio)

@@ -54,6 +54,19 @@ def test_matches_numpy_and_gradient_is_small(spark):
     assert np.allclose(np.array(lb.coefficients + [lb.intercept]), ref, atol=1e-3)
 
 
+def test_start_from_a_sample_gives_the_same_fit(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 3))
+    y = (rng.random(3000) < 1 / (1 + np.exp(2 - x[:, 0]))).astype(int)
+    df = spark.createDataFrame([(int(a), *map(float, b)) for a, b in zip(y, x, strict=True)], "TARGET long, a double, b double, c double").cache()
+    whole = model.fit_pd_model(df, ["a", "b", "c"], ["a", "b", "c"], {0: 1.0, 1: 3.0})
+    monkeypatch.setattr(model, "SAMPLE_ROWS", 500)
+    sampled = model.fit_pd_model(df, ["a", "b", "c"], ["a", "b", "c"], {0: 1.0, 1: 3.0})
+    assert whole.iterations == 1 and 1 < sampled.iterations <= 5
+    assert np.allclose(whole.coefficients + [whole.intercept], sampled.coefficients + [sampled.intercept], rtol=1e-8)
+    df.unpersist()
+
+
 def test_scores_are_probabilities(spark):
     df = spark.createDataFrame([(0, -2.0), (1, 2.0), (0, 0.5), (1, -0.5)], "TARGET long, x1 double")
     m = model.fit_pd_model(df, ["x1"], ["x"], {0: 1.0, 1: 1.0})
