@@ -32,6 +32,7 @@ class FeatureSpec:
     numeric: tuple = C.NUMERIC_FEATURES
     categorical: tuple = C.CATEGORICAL_FEATURES
     names: list = field(default_factory=list)
+    extra: tuple = ()              # further columns that enter the model as they are
 
     @property
     def kept_levels(self) -> dict:
@@ -128,13 +129,16 @@ def one_hot_long(apps: DataFrame, levels: dict | None = None) -> DataFrame:
     return apps.select(C.CLIENT, F.inline(F.array(*items)))
 
 
-def learn_spec(apps: DataFrame, exact: bool = True, max_levels: int | None = None) -> FeatureSpec:
-    """Learn medians, the ratio median and category levels over all applications."""
+def learn_spec(apps: DataFrame, exact: bool = True, max_levels: int | None = None, extra=()) -> FeatureSpec:
+    """Learn medians, the ratio median and category levels over all applications.
+
+    ``extra`` names numeric columns without missing values that follow the other inputs.
+    """
     medians = learn_medians(apps, C.NUMERIC_FEATURES, exact)
     imputed = apps.select(*impute_columns(apps, medians))
     ratio_median = learn_ratio_median(imputed)
     levels = learn_levels(apps, C.CATEGORICAL_FEATURES, max_levels)
-    return FeatureSpec(medians=medians, ratio_median=ratio_median, levels=levels, names=input_names(levels))
+    return FeatureSpec(medians=medians, ratio_median=ratio_median, levels=levels, names=input_names(levels) + list(extra), extra=tuple(extra))
 
 
 def input_names(levels: dict) -> list[str]:
@@ -154,7 +158,7 @@ def feature_frame(apps: DataFrame, spec: FeatureSpec, keep=(C.CLIENT, C.LABEL))
     numeric = [bare[c] for c in C.NUMERIC_FEATURES if c not in C.NOT_MODEL_INPUTS]
     derived = derived_columns(bare, spec.ratio_median)
     dummies = [v.cast("double") for _, _, _, v in one_hot_columns(spec.levels)]
-    values = numeric + derived + dummies
+    values = numeric + derived + dummies + [F.col(c) for c in spec.extra]
     return apps.select(*keep, *[v.cast("double").alias(n) for v, n in zip(values, feature_cols(spec))])
 
 

@@ -19,14 +19,18 @@ from provisio.sources.schemas import HISTORY, names
 KEY = [C.LOAN, C.MONTH]
 
 
-def feed_winners(feed: DataFrame) -> DataFrame:
-    """One row per (loan, month) of the feed: the newest delivery, in history columns."""
+def feed_winners(feed: DataFrame, per: list[str] | None = None) -> DataFrame:
+    """One row per (loan, month) of the feed: the newest delivery, in history columns.
+
+    With ``per``, one row for each value of these columns too, which then come last.
+    """
+    per = per or []
     others = [c for c in names(HISTORY) if c not in KEY]
     order = F.struct(
         F.col("INGESTED_AT").alias("_t"), F.col(C.DPD).isNotNull().alias("_has_dpd"), F.col(C.DPD).alias("_dpd"),
         *[F.col(c).alias(c) for c in others])
-    best = feed.groupBy(*KEY).agg(F.max(order).alias("_w"))
-    return best.select(*[F.col(c) if c in KEY else F.col(f"_w.{c}").alias(c) for c in names(HISTORY)])
+    best = feed.groupBy(*KEY, *per).agg(F.max(order).alias("_w"))
+    return best.select(*[F.col(c) if c in KEY else F.col(f"_w.{c}").alias(c) for c in names(HISTORY)], *per)
 
 
 def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:

@@ -21,27 +21,30 @@ STAGED_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "SK_DPD", "SK_DP
                   "IFRS9_STAGE", "LATEST_MONTH"]
 
 
-def _loan_order() -> Window:
+def _loan_order(loan: list[str]) -> Window:
     # Rows of one loan in month order; duplicate months are ordered by DPD
     # (NULL first) and then client, so the previous-row chain is repeatable.
-    return Window.partitionBy(C.LOAN).orderBy(
+    return Window.partitionBy(*loan).orderBy(
         F.col(C.MONTH).asc(), F.col(C.DPD).asc_nulls_first(), F.col(C.CLIENT).asc())
 
 
-def staged_rows(history: DataFrame, with_previous_stage: bool = False, **rules) -> DataFrame:
+def staged_rows(history: DataFrame, with_previous_stage: bool = False, version: str | None = None, **rules) -> DataFrame:
     """Every history row with its previous DPD, stage and the loan's latest month.
 
     ``SK_DPD_PREV_MONTH`` is the previous row's DPD in loan order (NULL if that
     value is NULL, 0 on a loan's first row); missing months are skipped, not
     filled. With ``with_previous_stage`` the previous row's stage is added as
-    ``PREV_STAGE`` (NULL on a loan's first row) for migration counts.
+    ``PREV_STAGE`` (NULL on a loan's first row) for migration counts. Each value
+    of the column ``version`` is a history of its own, and the column is kept.
     """
-    w = _loan_order()
+    kept = [version] if version else []
+    loan = [C.LOAN, *kept]
+    w = _loan_order(loan)
     prev = F.lag(C.DPD, 1, 0).over(w)
-    df = history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD).withColumn("SK_DPD_PREV_MONTH", prev)
+    df = history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD, *kept).withColumn("SK_DPD_PREV_MONTH", prev)
     df = df.withColumn("IFRS9_STAGE", stage_from_dpd(F.col(C.DPD), F.col("SK_DPD_PREV_MONTH"), **rules))
-    df = df.withColumn("LATEST_MONTH", F.max(C.MONTH).over(Window.partitionBy(C.LOAN)))
-    cols = list(STAGED_COLUMNS)
+    df = df.withColumn("LATEST_MONTH", F.max(C.MONTH).over(Window.partitionBy(*loan)))
+    cols = [*STAGED_COLUMNS, *kept]
     if with_previous_stage:
         df = df.withColumn("PREV_STAGE", F.lag("IFRS9_STAGE", 1).over(w))
         cols.append("PREV_STAGE")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from provisio import config as C
 from provisio.operators import exposure as exposure_ops
 from provisio.operators import feed as feed_ops
+from provisio.operators import behaviour, defaults, evidence, restatement
 from provisio.operators import features, loss, quality, reports, staging, vintage as vintage_ops
 from provisio.operators import split, validation
-from provisio.plans import ecl_run, model_run, month_end, refresh, saved_model
+from provisio.plans import behavioural_run, calibrated_run, ecl_run, model_run, month_end, refresh, saved_model
 from provisio.sources import tables
 from provisio.sources.store import TableStore
 
@@ -90,6 +91,16 @@ def cumulative_vintage(spark: SparkSession, folder: str) -> DataFrame:
     return vintage_ops.cumulative_vintage(_history(spark, folder))
 
 
+def default_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of a loan over 90 days past due, with its peak and its cure."""
+    return defaults.default_episodes(_history(spark, folder))
+
+
+def default_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans not yet in default, by month on book."""
+    return defaults.default_survival(_history(spark, folder)).orderBy("MOB")
+
+
 def history_without_application(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_without_application(_apps(spark, folder), _history(spark, folder))
 
@@ -141,6 +152,16 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.class_distribution(apps, len(set(features.input_names(features.learn_levels(apps)))))
 
 
+def information_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of evidence per bin and information value of every raw model input."""
+    return evidence.information_value(_apps(spark, folder)).orderBy("INPUT", "BIN")
+
+
+def behavioural_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each applicant's repayment history as model inputs."""
+    return behaviour.behavioural_features(_apps(spark, folder), _history(spark, folder))
+
+
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return split.stratified_split(_apps(spark, folder).select(C.CLIENT, C.LABEL))
 
@@ -212,6 +233,16 @@ def ecl_by_band_and_stage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.loss_by_band_and_stage(_full_run(spark, folder).results)
 
 
+def behavioural_pd_run(spark: SparkSession, folder: str) -> DataFrame:
+    """PD and score from a model that also knows the repayment history."""
+    return behavioural_run.run_behavioural_pd(spark, _apps(spark, folder), _history(spark, folder))
+
+
+def calibrated_ecl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses of the full run with PD calibrated to observed defaults."""
+    return calibrated_run.run_calibrated_ecl(spark, tables.table_path(folder, "application_train"), tables.table_path(folder, "pos_cash_balance"))
+
+
 def ecl_run_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """The full run with history; returns the written results table."""
     return _full_run(spark, folder).results
@@ -236,6 +267,11 @@ def feed_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark).write(merged, "pos_cash_balance_merged")
 
 
+def stage_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients whose stage each month's deliveries changed."""
+    return restatement.stage_restatements(_history(spark, folder), _feed(spark, folder))
+
+
 def month_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, restage, recompute losses and report their movement between stages."""
     return month_end.run_month_end(spark, tables.table_path(folder, "application_train"),

@@ -33,8 +33,9 @@ class FittedModel:
 
 
 def fit_pd(apps: DataFrame, test_share: float = C.TEST_SHARE, seed: int = C.SPLIT_SEED,
-           inverse_reg: float = C.INVERSE_REGULARISATION, balanced: bool = True) -> FittedModel:
-    spec = features.learn_spec(apps)
+           inverse_reg: float = C.INVERSE_REGULARISATION, balanced: bool = True, extra=()) -> FittedModel:
+    """Fit on the train part and score all of ``apps``; ``extra`` names further numeric inputs."""
+    spec = features.learn_spec(apps, extra=extra)
     cols = features.feature_cols(spec)
     wide = features.feature_frame(apps, spec, keep=KEPT)
     parted = split.stratified_split(wide, test_share=test_share, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)

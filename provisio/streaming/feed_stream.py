@@ -9,11 +9,12 @@ replayed after a failure replaces what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from provisio import config as C
+from provisio.functions.columns import utc_day
 from provisio.sources.schemas import FEED
 from provisio.streaming import versions
 from provisio.streaming.staging_stream import default_checkpoint
@@ -21,11 +22,6 @@ from provisio.streaming.staging_stream import default_checkpoint
 DAILY_SCHEMA = "DAY date, ROWS bigint, LOANS bigint, NEW_MONTH_ROWS bigint, ARREARS_90_ROWS bigint"
 
 
-def utc_day(ts: Column) -> Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _process(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(utc_day(F.col("INGESTED_AT")).alias("DAY"), C.LOAN).agg(
