@@ -53,13 +53,13 @@ def _number_bins(apps: DataFrame, columns: list[str], bins: int) -> DataFrame:
     steps = [i / _RANGES for i in range(1, _RANGES)]
     edges = apps.agg(*[F.percentile_approx(clean_double(c), F.lit(steps), 10 * _RANGES).alias(c) for c in columns]).first()
 
-    def item(c: str) -> Column:
-        value, cuts = clean_double(c), sorted(set(edges[c] or []))
-        return F.struct(F.lit(c).alias("INPUT"), F.when(value.isNotNull(), _cuts_below(value, cuts)).alias("_range"), value.alias("_value"))
-
-    counted = (apps.select(C.LABEL, F.inline(F.array(*map(item, columns))))
-               .groupBy("INPUT", "_range", "_value").agg(*_classes()).withColumn("_rows", F.col("DEFAULTS") + F.col("NON_DEFAULTS")))
-    totals = counted.filter("_range IS NOT NULL").groupBy("INPUT", "_range").agg(F.sum("_rows").alias("_n"))
+    items = [F.struct(F.lit(c).alias("INPUT"), clean_double(c).alias("_value")) for c in columns]
+    known = F.col("_value").isNotNull()
+    ranges = F.coalesce(*[F.when(known & (F.col("INPUT") == c), _cuts_below(F.col("_value"), sorted(set(edges[c] or [])))) for c in columns])
+    counted = (apps.select(C.LABEL, F.inline(F.array(*items))).groupBy("INPUT", "_value").agg(*_classes())
+               .withColumn("_rows", F.col("DEFAULTS") + F.col("NON_DEFAULTS")).withColumn("_range", ranges))
+    # Missing values have no range and add nothing; a filter here would keep Spark from reusing the counts.
+    totals = counted.groupBy("INPUT", "_range").agg(F.sum(F.when(known, F.col("_rows"))).alias("_n"))
     before = Window.partitionBy("INPUT").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("INPUT", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
                             F.sum("_n").over(Window.partitionBy("INPUT")).alias("_all"))
