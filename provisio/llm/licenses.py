@@ -114,7 +114,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
     whole = F.when(F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)), F.array(text)).otherwise(F.array().cast("array<string>"))
     # A cosine of s takes a share of known words of at least s squared, as unknown ones weigh most.
     vocabulary = F.array(*map(F.lit, known))
-    possible = lambda terms: F.size(F.array_intersect(terms, vocabulary)) >= F.greatest(F.lit(1.0), F.size(terms) * similarity**2)
+    possible = lambda terms: F.size(F.array_intersect(terms, vocabulary)) >= F.greatest(F.lit(1.0), F.size(terms) * similarity**2)
     rest = [c for c in files.columns if c.lower() not in {text.lower(), "license", "score", "license_from"}]
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(content, "\n")
