@@ -1,8 +1,9 @@
-"""Licences of files: tags, known licence texts and headers, TF-IDF match of lines with notices, then the nearest directory's licence."""
+"""Licences of files: tags, TF-IDF match with known notices, headers and licence texts, then the nearest directory's licence."""
 
 from __future__ import annotations
 
 from importlib import resources
+from json import dumps
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -66,10 +67,10 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
     """The licence of each file by its own text, or else by the nearest directory above it.
 
     Every line of a text is compared with every notice, and so is the whole text of a licence file
-    (``LICENSE``, ``COPYING``, ``NOTICE`` and the like). Both are sets of words weighted by their
-    rarity in the notices; a notice counts if its cosine reaches ``similarity``. Paragraphs, the
-    comment at the top and whole licence files are compared with standard headers and full licence
-    texts too, as plain sets of words. An SPDX tag comes first, then the full text of a licence
+    (``LICENSE``, ``COPYING``, ``NOTICE`` and the like). Paragraphs, the comment at the top and whole
+    licence files are compared with standard headers and full licence texts too. Texts are sets of
+    words weighted by their rarity, among the notices or among the longer texts, and a match needs
+    a cosine of ``similarity``. An SPDX tag comes first, then the full text of a licence
     file, then other matches by cosine, and "all rights reserved" only if there is nothing else.
     A licence file also holds for the files in its directory and below that have no licence of
     their own, up to the next directory with one; of several in a directory the best match counts.
@@ -86,6 +87,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
     known_texts += [("text", name, text) for name, text in license_texts().items()]
     templates = spark.createDataFrame(known_texts, "kind string, name string, text string").select("kind", "name", _terms(F.col("text")).alias("terms")).collect()
     sets = [(r["name"], r["terms"]) for r in templates if r["kind"] == "notice"]
+    long = [r for r in templates if r["kind"] != "notice"]
     known = sorted({term for _, terms in sets for term in terms})
     rarity = {term: (1 + log((1 + len(sets)) / (1 + sum(term in terms for _, terms in sets)))) ** 2 for term in known}
     unknown = (1 + log(1 + len(sets))) ** 2
@@ -105,10 +107,24 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
                   for name, words in sets]
         return F.array_max(F.array(*scores))
 
-    def alike(terms: Column, kinds: tuple[str, ...], rank: int) -> Column:
-        scores = [found(rank, F.size(F.array_intersect(terms, F.split(F.lit(" ".join(r["terms"])), " "))) / F.sqrt(F.size(terms) * F.lit(float(len(r["terms"])))), r["name"])
-                  for r in templates if r["kind"] in kinds]
-        return F.array_max(F.array(*scores))
+    # For each word of the headers and full texts: its weight and the templates that have it, frequent words first.
+    holders_of: dict[str, list[int]] = {}
+    for i, template in enumerate(long):
+        for term in template["terms"]:
+            holders_of.setdefault(term, []).append(i)
+    squares = {term: (1 + log((1 + len(long)) / (1 + len(places)))) ** 2 for term, places in holders_of.items()}
+    entries = {term: {"weight": squares[term], "places": holders_of[term]} for term in sorted(holders_of, key=lambda term: squares[term])}
+    index = F.from_json(F.lit(dumps(entries)), "map<string, struct<weight: double, places: array<int>>>")
+    strange = (1 + log(1 + len(long))) ** 2
+
+    def weighed(terms: Column) -> Column:
+        return F.transform(terms, lambda term: F.try_element_at(index, term))
+
+    def alike(words: Column, kinds: tuple[str, ...], rank: int) -> Column:
+        norm = F.aggregate(words, F.lit(0.0), lambda total, word: total + F.coalesce(word["weight"], F.lit(strange)))
+        shared = lambda i: F.aggregate(words, F.lit(0.0), lambda total, word: total + F.when(F.array_contains(word["places"], i), word["weight"]).otherwise(0.0))
+        return F.array_max(F.array(*(found(rank, shared(i) / F.sqrt(norm * sum(squares[term] for term in r["terms"])), r["name"])
+                                     for i, r in enumerate(long) if r["kind"] in kinds)))
 
     name = F.element_at(F.split(F.col(path), "/"), -1)
     whole = F.when(F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)), F.array(text)).otherwise(F.array().cast("array<string>"))
@@ -128,8 +144,8 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
                             F.transform(F.filter(whole, lambda value: value.rlike(_LEGAL)), _terms).alias("whole"), tag.alias("tag"))
                .withColumn("lines", F.filter("lines", possible))
                .withColumn("own", F.array_max(F.concat(
-                   F.transform("lines", best), F.coalesce(F.transform("blocks", lambda terms: alike(terms, ("header", "text"), 1)), F.array()),
-                   F.coalesce(F.transform("whole", lambda terms: alike(terms, ("text",), 2)), F.array()),
+                   F.transform("lines", best), F.coalesce(F.transform(F.transform("blocks", weighed), lambda words: alike(words, ("header", "text"), 1)), F.array()),
+                   F.coalesce(F.transform(F.transform("whole", weighed), lambda words: alike(words, ("text",), 2)), F.array()),
                    F.array(F.when(F.col("tag") != "", found(3, F.lit(1.0), F.col("tag")))))))
                .select("row", "path", "holds", "own", F.monotonically_increasing_id().alias("node")))
     scanned = stored(scanned)
