@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from provisio.llm.store import stored
+
 HASHES = 32
 # Thai to Tibetan, Burmese, Khmer, kana and Chinese are written without spaces.
 _UNSPACED = r"([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}])"
 _PLACE_BITS = 24
+# Quantiles of the keys that decide how documents are dealt into slices, at any number of documents.
+_RANGES = 1000
 
 
 def order_minhash(texts: DataFrame, ids: list[str], text: str, width: int = 1) -> DataFrame:
@@ -60,6 +64,21 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(HASHES))
 
 
+def _slice(edges: list[int], slices: int) -> Column:
+    """The slice of a row, from 0 to ``slices - 1``, by falling ``key`` and then falling ``version``.
+
+    ``edges`` are quantiles of the keys. Between two of them a key is placed by its distance, and
+    rows of a key that fills several ranges are placed by their version, a hash.
+    """
+    falling = F.array(*map(F.lit, sorted(edges, reverse=True))).cast("array<bigint>")
+    above = F.size(F.filter(falling, lambda edge: edge > F.col("key")))
+    equal = F.size(F.filter(falling, lambda edge: edge == F.col("key")))
+    upper, lower = F.get(falling, above - 1).cast("double"), F.get(falling, above).cast("double")
+    inside = F.coalesce(F.try_divide(upper - F.col("key").cast("double"), upper - lower), F.lit(0.0))
+    among = F.greatest(equal - 1, F.lit(0)) * (F.lit(0.5) - F.col("version") / F.lit(2.0**64))
+    return F.least(F.floor((above + inside + among) * F.lit(slices / (len(edges) + 1))), F.lit(slices - 1)).cast("int")
+
+
 def spliced_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_chars: int = 4_000_000) -> DataFrame:
     """How fingerprints of all documents react when the second half of a text is replaced.
 
@@ -70,25 +89,30 @@ def spliced_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Documents are dealt into slices of about ``slice_chars`` characters by key. Each slice also gets
     the document that follows its last, so all else is done within slices after one shuffle. Null
-    texts count as empty, null keys come last, and equal keys are ordered by their texts' hashes.
+    texts count as empty, null keys come last, and equal keys are ordered by their texts' hashes. An
+    empty table has no result.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("version", F.xxhash64("text"))
-    slices = max(1, round((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / slice_chars))
-    steps = [i / slices for i in range(1, slices)] or [0.5]
-    cuts = sorted(set(rows.agg(F.percentile_approx("key", F.lit(steps), 100 * slices)).first()[0] or [])) if slices > 1 else []
-    above = F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda cut: cut > F.col("key"))
-    rows = rows.withColumn("slice", F.when(F.col("key").isNull(), len(cuts) + 1).otherwise(F.size(above)))
+    steps = [i / _RANGES for i in range(_RANGES + 1)]
+    about = rows.agg(F.sum(F.length("text")).alias("chars"), F.percentile_approx("key", F.lit(steps), 100 * _RANGES).alias("edges")).first()
+    slices = max(1, round((about["chars"] or 0) / slice_chars))
+    rows = rows.withColumn("slice", F.when(F.col("key").isNull(), slices).otherwise(_slice(about["edges"] or [], slices)))
 
-    # One row a slice: which document comes first in it, and which slice comes before.
+    # One row a slice: which document comes first in it, and which slice comes before. Slices are
+    # looked at in groups, of which there are at most as many as ranges.
     order = F.struct(F.col("key").isNotNull().alias("known"), "key", "version")
-    heads = rows.groupBy("slice").agg(F.max(order).alias("head"))
-    every = Window.partitionBy()
-    heads = heads.select("head", F.coalesce(F.lag("slice").over(Window.orderBy("slice")), F.max("slice").over(every)).alias("slice"))
-    same = rows["key"].eqNullSafe(heads["head.key"]) & (rows["version"] == heads["head.version"])
-    extra = rows.join(F.broadcast(heads), same).select("key", "text", "version", heads["slice"], F.lit(True).alias("extra"))
+    heads = stored(rows.groupBy("slice").agg(F.max(order).alias("head"))).withColumn("group", F.expr(f"slice div {1 + slices // _RANGES}"))
+    groups = heads.groupBy("group").agg(F.max("slice").alias("last"))
+    earlier = F.coalesce(F.lag("last").over(Window.orderBy("group")), F.max("last").over(Window.partitionBy()))
+    heads = heads.withColumn("before", F.lag("slice").over(Window.partitionBy("group").orderBy("slice")))
+    # Stored, so that Spark knows its size and broadcasts it only while it is small.
+    heads = stored(heads.join(groups.select("group", earlier.alias("earlier")), "group")
+                   .select("head.key", "head.version", F.coalesce("before", "earlier").alias("slice")))
+    same = rows["key"].eqNullSafe(heads["key"]) & (rows["version"] == heads["version"])
+    extra = rows.join(heads, same).select(rows["key"], "text", rows["version"], heads["slice"], F.lit(True).alias("extra"))
     dealt = rows.select("key", "text", "version", "slice", F.lit(False).alias("extra")).unionByName(extra)
-    dealt = dealt.repartitionById(max(slices, len(cuts) + 2), F.col("slice"))
+    dealt = dealt.repartitionById(slices + 1, F.col("slice"))
 
     turn = Window.partitionBy("slice").orderBy("extra", F.desc_nulls_last("key"), F.desc("version"))
     edited = F.expr("concat(left(text, length(text) - length(text) div 2), left(next, length(text) div 2))")
@@ -99,8 +123,8 @@ def spliced_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text
     pairs = (sketches.groupBy("slice", F.shiftright("unit", 1).alias("turn"))
              .agg(*(F.max(F.when(F.col("unit") % 2 == kind, F.col("sketch"))).alias(name) for kind, name in ((0, "own"), (1, "other"))))
              .withColumn("following", F.lead("own").over(Window.partitionBy("slice").orderBy("turn"))))
-    about = dealt.where("not extra").select(
+    described = dealt.where("not extra").select(
         "slice", "turn", F.col("key").alias(key), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    return about.join(pairs, ["slice", "turn"]).select(
+    return described.join(pairs, ["slice", "turn"]).select(
         key, "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"), fingerprint("other").alias("edited_fingerprint"),
         likeness("own", "other").alias("near_edited"), likeness("own", "following").alias("near_next"))

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -213,6 +214,27 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert every > 100 and right / every > 0.97
 
 
+def test_languages_match_plain_counts(spark):
+    """Posterior probabilities equal those of a loop over unhashed n-grams."""
+    rng = np.random.default_rng(2)
+    letters = {"a": "abcdefg", "b": "cdefghi", "c": "efghijk"}
+    draw = lambda lang, n: " ".join("".join(rng.choice(list(letters[lang]), 3)) for _ in range(n))
+    rows = [(lang, draw(lang, 20)) for lang in "aabbbc" for _ in range(5)]
+    asked = [draw(lang, n) for lang in "abc" for n in (1, 2, 3)] + ["", "zz 7", None]
+    grams = lambda text: [f" {text} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 3 - n)]
+    counts = {lang: Counter(gram for name, text in rows if name == lang for gram in grams(text)) for lang in "abc"}
+    model = language.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    found = language.predict_languages(model, asked)
+    for text, name, score in zip(asked, found["lang"], found["score"], strict=True):
+        if not text:
+            assert (name, score) == ("und", 0)
+            continue
+        text = text.replace("7", "").rstrip()
+        logs = {lang: np.log(sum(n == lang for n, _ in rows)) + sum(np.log((1 + c[g]) / (2**16 + c.total())) for g in grams(text)) for lang, c in counts.items()}
+        wanted = 1 / sum(np.exp(value - max(logs.values())) for value in logs.values())
+        assert name == max(logs, key=logs.get) and abs(score - wanted) < 1e-6
+
+
 def test_language_of_odd_texts(odd):
     rows = {r["doc_id"]: r for r in language.identify_languages(odd, language.fit_languages(odd)).collect()}
     assert all(rows[i]["lang_pred"] == "und" and rows[i]["score"] == 0 for i in (8, 9, 10, 11))
@@ -228,6 +250,24 @@ def test_fingerprints(odd):
     assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)
 
 
+def test_edited_texts_match_a_plain_loop(spark):
+    """Also where keys lie unevenly, one key holds a third of the rows, and slices are many."""
+    rng = np.random.default_rng(12)
+    keys = [*range(200), *(10**12 + 7 * rng.permutation(10**6)[:200]).tolist(), -(2**62), 2**62, None] + [50] * 200
+    rows = [(key, " ".join(f"w{n}" for n in rng.integers(0, 50, int(rng.integers(0, 30))))) for key in dict.fromkeys(keys)]
+    rows += [(50, f"again {i}") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    version = {(r["doc_id"], r["text"]): r["v"] for r in table.select("*", F.xxhash64("text").alias("v")).collect()}
+    falling = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, version[row]), reverse=True)
+    wanted = Counter()
+    for (key, text), (_, following) in zip(falling, falling[1:] + falling[:1], strict=True):
+        half = len(text) // 2
+        wanted[key, len(text), sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()] += 1
+    for chars in (200, 10**6):
+        found = fingerprints.spliced_fingerprints(table, slice_chars=chars).collect()
+        assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in found) == wanted
+
+
 def test_fingerprints_of_short_texts_survive_edits(spark):
     rng = np.random.default_rng(8)
     short = [" ".join(f"w{n}" for n in rng.integers(0, 10**9, 14)) for _ in range(100)]
