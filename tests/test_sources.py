@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from provisio.sources import csv as csv_source
+from provisio.sources import store as store_source
 from provisio.sources import tables
 from provisio.sources.schemas import HISTORY, names
 
@@ -62,3 +63,16 @@ def test_optional_history(spark, scratch):
     with pytest.raises(Exception) as err:
         tables.read_optional_history(spark, broken).collect()
     assert not (isinstance(err.value, AnalysisException) and err.value.getCondition() == "PATH_NOT_FOUND")
+
+
+def test_applications_share_a_warehouse(spark, monkeypatch):
+    """An application whose catalog lacks a table leaves the files alone that another one reads."""
+    store = store_source.TableStore(spark)
+    first = store.write(spark.range(3), "shared_name")
+    assert store.path_of("shared_name") == first.inputFiles()[0].rpartition("/")[0].replace("file:///", "file:/")
+    store.drop("shared_name")
+    monkeypatch.setattr(store_source, "_APPLICATION", "other")
+    assert store.write(spark.range(5), "shared_name").count() == 5
+    assert store.write(spark.range(4), "shared_name").count() == 4
+    assert spark.read.parquet(store.path_of("shared_name")).count() == 4  # written again, there is one copy
+    assert first.count() == 3
