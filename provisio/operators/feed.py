@@ -5,7 +5,8 @@ INGESTED_AT, then the highest DPD (NULL lowest), then the remaining columns
 as a tie-break so a rerun picks the same row. The winner is one ``max`` of a
 struct per key, which combines map-side. The merged history is the history
 minus the feed's keys (an anti join on loan and month) plus one winner per
-key; merging the same feed again gives the same rows.
+key; merging the same feed again gives the same rows. Only the months that the
+feed holds are joined: all other rows stay where they lie.
 """
 
 from __future__ import annotations
@@ -36,5 +37,9 @@ def feed_winners(feed: DataFrame, per: list[str] | None = None) -> DataFrame:
 def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The history with every feed key replaced by its winning delivery."""
     winners = feed_winners(feed)
-    kept = history.join(winners.select(*KEY), KEY, "left_anti")
-    return kept.select(*names(HISTORY)).unionByName(winners.select(*names(HISTORY)))
+    # At most one number for each month of the history.
+    months = [r[C.MONTH] for r in feed.select(C.MONTH).distinct().collect()]
+    delivered = F.coalesce(F.col(C.MONTH).isin(months), F.lit(False))
+    kept = history.filter(~delivered).select(*names(HISTORY)).unionByName(
+        history.filter(delivered).join(winners.select(*KEY), KEY, "left_anti").select(*names(HISTORY)))
+    return kept.unionByName(winners.select(*names(HISTORY)))

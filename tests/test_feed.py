@@ -23,3 +23,12 @@ def test_newest_delivery_wins(spark):
     assert again == got
     stages = {r.SK_ID_CURR: r.CURRENT_STAGE for r in staging.client_stage(staging.monthly_stage(merged)).collect()}
     assert stages == {9: 1, 8: 2}
+
+
+def test_months_without_deliveries_are_not_joined(spark):
+    hist = spark.createDataFrame([(1, 9, m, 6.0, 2.0, "Active", 0, 0) for m in (-3, -2, -1, None)], H)
+    fd = spark.createDataFrame([(1, 9, -1, 6.0, 1.0, "Active", 31, 0, T)], H + ", INGESTED_AT timestamp")
+    merged = feed.merge_feed(hist, fd)
+    assert sorted((r.MONTHS_BALANCE or 9, r.SK_DPD) for r in merged.collect()) == [(-3, 0), (-2, 0), (-1, 31), (9, 0)]
+    assert "(MONTHS_BALANCE#" in (plan := merged._jdf.queryExecution().optimizedPlan().toString())
+    assert plan.index("Union") < plan.index("Join LeftAnti")
