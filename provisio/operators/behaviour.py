@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provisio import config as C
+from provisio.operators.dealing import deal
 
 BEHAVIOUR = ("HAS_HISTORY", "NUM_LOANS", "LOAN_MONTHS", "MAX_DPD", "MAX_DPD_12M", "ARREARS_SHARE")
 
@@ -18,7 +19,7 @@ def with_behaviour(apps: DataFrame, history: DataFrame, recent_months: int = 12,
     ``watch_dpd`` or more. Clients without history have 0 throughout. Rows are reduced to months,
     loans and clients in turn, so a client with very many rows is combined before the last shuffle.
     """
-    months = (history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD).repartition(C.LOAN)
+    months = (deal(history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD), C.LOAN)
               .groupBy(C.CLIENT, C.LOAN, C.MONTH).agg(F.max(C.DPD).alias("_dpd")))
     recent = F.when(F.col(C.MONTH).between(1 - recent_months, 0), F.col("_dpd"))
     loans = months.groupBy(C.CLIENT, C.LOAN).agg(

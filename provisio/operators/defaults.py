@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provisio import config as C
+from provisio.operators.dealing import deal
 
 
 def default_episodes(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD) -> DataFrame:
@@ -19,7 +20,7 @@ def default_episodes(history: DataFrame, impaired_dpd: int = C.IMPAIRED_DPD) ->
     end a spell. ``EPISODE`` counts a loan's spells from 1, and ``CURE_MONTH`` is NULL where the
     record ends in default.
     """
-    months = (history.filter(F.col(C.DPD).isNotNull()).select(C.LOAN, C.MONTH, C.DPD).repartition(C.LOAN)
+    months = (deal(history.filter(F.col(C.DPD).isNotNull()).select(C.LOAN, C.MONTH, C.DPD), C.LOAN)
               .groupBy(C.LOAN, C.MONTH).agg(F.max(C.DPD).alias("_dpd")))
     order = Window.partitionBy(C.LOAN).orderBy(C.MONTH)
     begins = (F.col("_dpd") > impaired_dpd) & (F.lag("_dpd", 1, 0).over(order) <= impaired_dpd)

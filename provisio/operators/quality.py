@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from provisio import config as C
+from provisio.operators.dealing import deal
 
 
 def history_clients(history: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def input_validation(spark: SparkSession, apps: DataFrame, history: DataFrame) -
 
     # Dealt by loan once, the history stays in place while rows turn into months and months into loans.
     dpd, client = F.col(C.DPD), F.col(C.CLIENT)
-    rows = history.repartition(C.LOAN).groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = deal(history, C.LOAN).groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_n"))
     months = rows.groupBy(C.LOAN, C.MONTH).agg(
         F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeats"), F.sum(F.when(dpd.isNull(), F.col("_n"))).alias("_null"),
         (F.count_if(dpd.isNull()) > 0).cast("int").alias("_some_null"), F.min(dpd).alias("_low"), F.max(dpd).alias("_high"),

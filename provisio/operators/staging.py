@@ -2,8 +2,9 @@
 
 ``monthly_stage`` stages every loan-month; ``client_stage`` rolls each loan's
 last observed month up to its client. The per-loan windows share one
-exchange (hash partitioning on the loan key) and one sort; a loan's rows are
-bounded by its months on book, so no window partition grows with the table.
+exchange (hash partitioning on the loan key, in parts of a bounded number of
+rows) and one sort; a loan's rows are bounded by its months on book, so neither
+a window partition nor a task grows with the table.
 Client roll-ups are aggregations with map-side partial aggregation, so a client
 owning a large share of all rows (a bulk or test account) is combined before
 the shuffle instead of landing whole on one task.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from provisio import config as C
 from provisio.functions.columns import stage_from_dpd
+from provisio.operators.dealing import deal
 
 STAGED_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "SK_DPD", "SK_DPD_PREV_MONTH",
                   "IFRS9_STAGE", "LATEST_MONTH"]
@@ -35,13 +37,15 @@ def staged_rows(history: DataFrame, with_previous_stage: bool = False, version:
     value is NULL, 0 on a loan's first row); missing months are skipped, not
     filled. With ``with_previous_stage`` the previous row's stage is added as
     ``PREV_STAGE`` (NULL on a loan's first row) for migration counts. Each value
-    of the column ``version`` is a history of its own, and the column is kept.
+    of the column ``version`` is a history of its own, and the column is kept; such rows are
+    expected to be dealt by loan already.
     """
     kept = [version] if version else []
     loan = [C.LOAN, *kept]
     w = _loan_order(loan)
     prev = F.lag(C.DPD, 1, 0).over(w)
-    df = history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD, *kept).withColumn("SK_DPD_PREV_MONTH", prev)
+    rows = history.select(C.CLIENT, C.LOAN, C.MONTH, C.DPD, *kept)
+    df = (rows if version else deal(rows, C.LOAN)).withColumn("SK_DPD_PREV_MONTH", prev)
     df = df.withColumn("IFRS9_STAGE", stage_from_dpd(F.col(C.DPD), F.col("SK_DPD_PREV_MONTH"), **rules))
     df = df.withColumn("LATEST_MONTH", F.max(C.MONTH).over(Window.partitionBy(*loan)))
     cols = [*STAGED_COLUMNS, *kept]

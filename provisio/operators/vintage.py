@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from provisio import config as C
 from provisio.functions.columns import round_half_up
+from provisio.operators.dealing import deal
 
 
 def loan_cohort(history: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def loan_cohort(history: DataFrame) -> DataFrame:
 
 
 def _pairs(history: DataFrame) -> DataFrame:
-    h = history.select(C.LOAN, C.CLIENT, C.MONTH, C.DPD).repartition(C.LOAN)
+    h = deal(history.select(C.LOAN, C.CLIENT, C.MONTH, C.DPD), C.LOAN)
     first = F.min(C.MONTH).over(Window.partitionBy(C.LOAN, C.CLIENT))
     h = h.withColumn("_first", first)
     cohorts = F.collect_set(F.struct(F.col(C.CLIENT).alias("c"), F.col("_first").alias("m"))).over(
