@@ -76,3 +76,12 @@ def test_applications_share_a_warehouse(spark, monkeypatch):
     assert store.write(spark.range(4), "shared_name").count() == 4
     assert spark.read.parquet(store.path_of("shared_name")).count() == 4  # written again, there is one copy
     assert first.count() == 3
+
+
+def test_one_file_with_line_breaks_feeds_many_tasks(spark, scratch):
+    # A made-up delivery in one file, with a line break inside a quoted field.
+    path = os.path.join(scratch, "lines.csv")
+    _write(path, ",".join(names(HISTORY)) + "\n" + "".join(f'{n},1,-1,1,1,"Ac\ntive",0,0\n' for n in range(40)))
+    df = csv_source.read_delivered_csv(spark, path, HISTORY, multi_line=True)
+    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert {(r.SK_ID_PREV, r.NAME_CONTRACT_STATUS) for r in df.collect()} == {(n, "Ac\ntive") for n in range(40)}
