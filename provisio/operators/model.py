@@ -8,8 +8,8 @@ Arrow batches into a NumPy matrix and returns its partial gradient, Hessian
 and loss; one aggregation sums the partials, and only that (d+1)² block of
 numbers reaches the driver, which solves the small Newton system. For the
 few dozen inputs of a scorecard this converges to a gradient norm far below
-1e-6 of the one at zero. The solver starts at the optimum of a bounded sample,
-so one to three passes over all rows finish it. Partials are summed in two
+1e-6 of the one at zero. The solver starts at the optimum of a bounded sample
+that favours extreme rows, so a few passes over all rows finish it. Partials are summed in two
 levels (per task, then on far fewer tasks), so the driver's share does not
 grow with the number of partitions.
 
@@ -25,6 +25,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from math import inf
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -120,11 +123,24 @@ def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int) ->
     return np.sum([np.asarray(r["v"], dtype=float) for r in parts.collect()], axis=0)
 
 
+def _sample(prepared: DataFrame) -> DataFrame:
+    """About ``SAMPLE_ROWS`` rows at most, weighted to stand for all.
+
+    Half of a row's chance grows with the square of its inputs. A few extreme rows bend the optimum;
+    without them, the first steps over all rows overshoot, and each has to be halved many times.
+    """
+    size = reduce(add, (F.col(c) * F.col(c) for c in prepared.columns[2:]))
+    rows, mean = prepared.agg(F.count(F.lit(1)), F.avg(size)).first()
+    if rows <= SAMPLE_ROWS:
+        return prepared
+    share = (1 + size / F.lit(mean)) / 2 if 0 < mean < inf else F.lit(1.0)
+    chance = F.least(F.lit(1.0), F.lit(SAMPLE_ROWS / rows) * share)
+    return prepared.withColumn("_chance", chance).where(F.rand(0) < F.col("_chance")).withColumn("_w", F.col("_w") / F.col("_chance")).drop("_chance")
+
+
 def _fitted(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol: float):
-    """Newton's method over all rows, from the optimum of a sample of about ``SAMPLE_ROWS``."""
-    rows = prepared.count()
-    sample = (prepared.sample(SAMPLE_ROWS / rows, seed=0) if rows > SAMPLE_ROWS else prepared).toPandas()
-    sample["_w"] *= rows / max(1, len(sample))
+    """Newton's method over all rows, from the optimum of a sample of at most about ``SAMPLE_ROWS``."""
+    sample = _sample(prepared).toPandas()
 
     def sampled(theta: np.ndarray) -> np.ndarray:
         return np.asarray(next(_partials(theta, d)([sample]))["v"][0])

@@ -74,3 +74,13 @@ def test_scores_are_probabilities(spark):
     assert all(0 < p < 1 for p in pds)
     table = {r.FEATURE: r.COEFFICIENT for r in m.coefficient_table(spark).collect()}
     assert set(table) == {"x", "(intercept)"}
+
+
+def test_sample_holds_extreme_rows(spark, monkeypatch):
+    """Rows far outside the rest, made up for the test, are all in the solver's sample, whose weights stand for all rows."""
+    monkeypatch.setattr(model, "SAMPLE_ROWS", 1_000)
+    extreme = "id % 5000 = 0"
+    rows = spark.range(20_000).selectExpr("double(id % 2) AS _y", "2D AS _w", f"if({extreme}, 200D, double(id % 3 - 1)) AS x")
+    sample = model._sample(rows).toPandas()
+    assert list(sample["_w"][sample["x"] == 200]) == [2.0] * 4
+    assert len(sample) <= 1_100 and sample["_w"].sum() == pytest.approx(40_000, rel=0.2)
