@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from provisio import config as C
 
+# Spark compiles an aggregation only up to 100 fields (spark.sql.codegen.maxFields); a mean and a
+# deviation keep five. Beyond that it takes many times as long.
+PASS_COLUMNS = 20
+
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -24,13 +28,13 @@ class Standardizer:
 
 
 def fit_standardizer(train: DataFrame, columns: list) -> Standardizer:
-    """Learn mean and population deviation of each column in one aggregate pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
-    row = train.agg(*aggs).first()
-    means = [row[f"m{i}"] for i in range(len(columns))]
-    scales = [1.0 if (row[f"s{i}"] is None or row[f"s{i}"] == 0.0) else row[f"s{i}"] for i in range(len(columns))]
+    """Learn mean and population deviation of each column, ``PASS_COLUMNS`` columns in one aggregate pass."""
+    means, scales = [], []
+    for at in range(0, len(columns), PASS_COLUMNS):
+        some = columns[at:at + PASS_COLUMNS]
+        row = train.agg(*[F.avg(c) for c in some], *[F.stddev_pop(c) for c in some]).first()
+        means += row[:len(some)]
+        scales += [s or 1.0 for s in row[len(some):]]
     return Standardizer(list(columns), means, scales)
 
 

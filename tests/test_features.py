@@ -105,3 +105,9 @@ def test_weights_and_scaling(spark):
     sc = scaling.fit_standardizer(spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "a double, c double"), ["a", "c"])
     out = [tuple(r) for r in sc.transform(spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "a double, c double")).collect()]
     assert out == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_standardizer_takes_columns_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "PASS_COLUMNS", 2)
+    sc = scaling.fit_standardizer(spark.createDataFrame([(1.0, 7.0, 2.0), (3.0, 7.0, 8.0)], "a double, b double, c double"), ["a", "b", "c"])
+    assert (sc.means, sc.scales) == ([2.0, 7.0, 5.0], [1.0, 1.0, 3.0])
