@@ -1,6 +1,9 @@
 """The number of tasks follows the number of rows."""
 
 from provisio.operators import behaviour, dealing, defaults, staging, vintage
+from provisio.plans import refresh
+from provisio.sources.schemas import APPLICATIONS, HISTORY
+from provisio.sources.store import TableStore
 
 
 def test_parts_grow_with_the_rows(spark, monkeypatch):
@@ -12,3 +15,12 @@ def test_parts_grow_with_the_rows(spark, monkeypatch):
     for rows in (staging.monthly_stage(history), staging.stage_as_of_series(history), staging.observed_default_rate(history),
                  vintage.vintage(history), defaults.default_episodes(history), behaviour.behavioural_features(clients, history)):
         assert "SK_ID_PREV#" in (plan := rows._jdf.queryExecution().toString()) and ", 30), REPARTITION_BY_NUM" in plan
+
+
+def test_views_deal_as_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    # A made-up history of 300 rows; all other columns are empty.
+    history = spark.range(300).selectExpr(*[f"CAST(if('{f.name}' LIKE 'SK_ID%', id % 30, NULL) AS {f.dataType.simpleString()}) AS {f.name}" for f in HISTORY])
+    refresh.write_inputs(TableStore(spark), spark.createDataFrame([], APPLICATIONS), history)
+    for view in ("v_ifrs9_staging", "v_client_current_stage", "v_vintage_analysis"):
+        assert ", 30), REPARTITION_BY_NUM" in spark.table(view)._jdf.queryExecution().toString()
