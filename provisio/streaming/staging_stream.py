@@ -58,8 +58,12 @@ def loan_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(C.LOAN), F.lit(buckets)).cast("int")
 
 
-def _process(spark: SparkSession, state: str, buckets: int):
+def _process(state: str, buckets: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession   # the stream's own, so that the setting stays within it
+        # A task keeps a file open for each bucket. Else it would sort all its rows by bucket first, and
+        # one part of a history file holds many millions.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", buckets + 1)
         rows = conform(batch, HISTORY, "pos_cash_balance").withColumn("bucket", loan_bucket(buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/raw/batch={batch_id}")
         # At most one number for each bucket.
@@ -106,7 +110,7 @@ def start_staging_stream(spark: SparkSession, source: str, checkpoint: str, glob
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     state = f"{checkpoint}/state"
-    writer = stream.writeStream.foreachBatch(_process(spark, state, buckets)).option("checkpointLocation", f"{checkpoint}/query")
+    writer = stream.writeStream.foreachBatch(_process(state, buckets)).option("checkpointLocation", f"{checkpoint}/query")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -37,6 +37,28 @@ def test_staging_stream_with_restart(spark, data_dir, scratch):
     assert _sorted(staging_stream.client_table(spark, cp).collect()) == _sorted(want_clients.collect())
 
 
+def test_staging_stream_writes_buckets_without_sorting(spark, scratch, monkeypatch):
+    spark.sql("CREATE TABLE rows_by_bucket (id BIGINT, bucket INT) USING parquet PARTITIONED BY (bucket)")
+    write, plans = staging_stream._replace_buckets, []
+
+    def plan(session):
+        return session.sql("EXPLAIN INSERT INTO rows_by_bucket SELECT id, CAST(id % 16 AS INT) FROM range(100)").first()[0]
+
+    def explain_and_write(rows, path):
+        plans.append(plan(rows.sparkSession))
+        write(rows, path)
+
+    monkeypatch.setattr(staging_stream, "_replace_buckets", explain_and_write)
+    # A made-up history: 30 loans of 10 months.
+    history = spark.range(300).selectExpr("id % 30 AS SK_ID_PREV", "id % 7 AS SK_ID_CURR", "-(id div 30) AS MONTHS_BALANCE", "id % 120 AS SK_DPD")
+    history.write.parquet(f"{scratch}/rows")
+    cp = staging_stream.run_staging_stream(spark, f"{scratch}/rows", f"{scratch}/cp")
+    assert len(plans) == 2 and not any("Sort" in p for p in plans)
+    assert "Sort" in plan(spark)     # the caller's session keeps its settings
+    want = staging.client_stage(staging.monthly_stage(history))
+    assert _sorted(staging_stream.client_table(spark, cp).collect()) == _sorted(want.collect())
+
+
 def test_feed_stream_counts_late_rows(spark, data_dir, scratch):
     fd = tables.read_feed(spark, os.path.join(data_dir, "sf0.001", "pos_cash_feed.parquet"))
     src = os.path.join(scratch, "feed")
