@@ -2,16 +2,15 @@
 
 The model minimises ½‖β‖² + C·Σ wᵢ·lossᵢ with the intercept unpenalised.
 
-The default solver is Newton's method run as Spark jobs: each iteration is
-one pass over the (persisted) training rows in which every task turns its
-Arrow batches into a NumPy matrix and returns its partial gradient, Hessian
-and loss; one aggregation sums the partials, and only that (d+1)² block of
-numbers reaches the driver, which solves the small Newton system. For the
-few dozen inputs of a scorecard this converges to a gradient norm far below
-1e-6 of the one at zero. The solver starts at the optimum of a bounded sample
-that favours extreme rows, so a few passes over all rows finish it. Partials are summed in two
-levels (per task, then on far fewer tasks), so the driver's share does not
-grow with the number of partitions.
+The default solver is Newton's method run as Spark jobs. The training rows
+are packed once into blocks, NumPy matrices of one Arrow batch each, which
+Spark persists. Each iteration is one pass over the blocks that sums their
+gradient, Hessian and loss; only these (d+1)² numbers reach the driver, which
+solves the small Newton system. For the few dozen inputs of a scorecard this
+converges to a gradient norm far below 1e-6 of the one at zero. The solver
+starts at the optimum of a bounded sample that favours extreme rows, so a few
+passes over all rows finish it. Sums are added up in a tree, so the driver's
+share does not grow with the number of partitions.
 
 ``solver="lbfgs"`` uses MLlib's LogisticRegression instead, with λ = 1/(C·Σwᵢ)
 (MLlib averages the loss over the weight total) and its own standardisation
@@ -23,15 +22,15 @@ model needs no Python and no model broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import inf
 from operator import add
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -81,46 +80,32 @@ def _weight_column(label: str, weights: dict) -> Column:
     return w
 
 
-def _partials(theta: np.ndarray, d: int):
-    """A mapInPandas function returning one row of partial sums per task."""
-    def run(batches):
-        g = np.zeros(d + 1)
-        h = np.zeros((d + 1, d + 1))
-        loss = 0.0
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.hstack([b.iloc[:, 2:].to_numpy(dtype=float), np.ones((len(b), 1))])
-            y = b["_y"].to_numpy(dtype=float)
-            w = b["_w"].to_numpy(dtype=float)
-            z = x @ theta
-            p = 1.0 / (1.0 + np.exp(-z))
-            # log(1 + e^z) − y·z, computed without overflow.
-            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-            g += x.T @ (w * (p - y))
-            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-        yield pd.DataFrame({"v": [np.concatenate([[loss], g, h.ravel()]).tolist()]})
-    return run
+def _packer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A mapInArrow function that turns each batch into one row: a block of doubles as bytes.
 
-
-def _sum_rows():
-    """A mapInPandas function summing the partial vectors that reach one task."""
+    A block holds the labels, the weights, each input and a row of ones for the intercept, one after another.
+    """
     def run(batches):
-        acc = None
         for b in batches:
-            for v in b["v"]:
-                acc = np.asarray(v, dtype=float) if acc is None else acc + np.asarray(v, dtype=float)
-        if acc is not None:
-            yield pd.DataFrame({"v": [acc.tolist()]})
+            if b.num_rows:
+                columns = [c.to_numpy(zero_copy_only=False) for c in b.columns]
+                block = np.vstack([*columns, np.ones(b.num_rows)])
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block.tobytes()], pa.binary())})
     return run
 
 
-def _reduce(prepared: DataFrame, theta: np.ndarray, d: int, partitions: int) -> np.ndarray:
-    # One partial row per task. The rows are summed again on far fewer tasks, so
-    # the driver receives few small vectors however many partitions the data has.
-    parts = prepared.mapInPandas(_partials(theta, d), "v array<double>")
-    parts = parts.repartition(max(1, round(partitions ** 0.5))).mapInPandas(_sum_rows(), "v array<double>")
-    return np.sum([np.asarray(r["v"], dtype=float) for r in parts.collect()], axis=0)
+def _adder(theta: np.ndarray) -> Callable[[np.ndarray, bytes], np.ndarray]:
+    """A function that adds the loss, gradient and Hessian of a block's rows at ``theta`` to earlier sums."""
+    def run(sums, block):
+        rows = np.frombuffer(block).reshape(len(theta) + 2, -1)
+        y, w, x = rows[0], rows[1], rows[2:]
+        z = theta @ x
+        e = np.exp(-np.abs(z))      # at most 1, so nothing overflows
+        p = np.where(z >= 0, 1.0, e) / (1.0 + e)
+        loss = np.sum(w * (np.maximum(z, 0.0) + np.log1p(e) - y * z))
+        hessian = (x * (w * e / (1.0 + e) ** 2)) @ x.T
+        return sums + np.concatenate([[loss], x @ (w * (p - y)), hessian.ravel()])
+    return run
 
 
 def _sample(prepared: DataFrame) -> DataFrame:
@@ -140,10 +125,21 @@ def _sample(prepared: DataFrame) -> DataFrame:
 
 def _fitted(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol: float):
     """Newton's method over all rows, from the optimum of a sample of at most about ``SAMPLE_ROWS``."""
-    sample = _sample(prepared).toPandas()
+    def packed(rows: DataFrame) -> RDD:
+        return rows.mapInArrow(_packer(), "block binary").rdd.map(lambda row: row[0])
+
+    none = np.zeros(1 + (d + 1) + (d + 1) ** 2)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sample = packed(_sample(prepared)).collect()
+        # Each pass reads all rows, so they are kept in the form that the tasks calculate with.
+        blocks = packed(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+    finally:
+        prepared.unpersist()
 
     def sampled(theta: np.ndarray) -> np.ndarray:
-        return np.asarray(next(_partials(theta, d)([sample]))["v"][0])
+        return reduce(_adder(theta), sample, none)
 
     theta, scale = np.zeros(d + 1), None
     try:
@@ -151,8 +147,10 @@ def _fitted(prepared: DataFrame, d: int, inverse_reg: float, max_iter: int, tol:
         scale = float(np.linalg.norm(inverse_reg * sampled(np.zeros(d + 1))[1:d + 2]))
     except (ConvergenceError, np.linalg.LinAlgError):
         pass  # such as a sample without defaults: all rows decide from the start
-    partitions = prepared.rdd.getNumPartitions()
-    return _newton(lambda at: _reduce(prepared, at, d, partitions), theta, inverse_reg, max_iter, tol, scale)
+    try:
+        return _newton(lambda at: blocks.treeAggregate(none, _adder(at), add), theta, inverse_reg, max_iter, tol, scale)
+    finally:
+        blocks.unpersist()
 
 
 def _newton(sums: Callable[[np.ndarray], np.ndarray], theta: np.ndarray, inverse_reg: float, max_iter: int, tol: float, g0: float | None = None):
@@ -191,11 +189,7 @@ def fit_pd_model(train: DataFrame, columns: list, names: list, weights: dict, la
                             *[F.col(c).cast("double") for c in columns])
     if solver == "lbfgs":
         return _fit_mllib(prepared, columns, names, inverse_reg, max_iter=C.MAX_ITER)
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        theta, iters, ratio = _fitted(prepared, len(columns), inverse_reg, max_iter, tol)
-    finally:
-        prepared.unpersist()
+    theta, iters, ratio = _fitted(prepared, len(columns), inverse_reg, max_iter, tol)
     return PDModel(list(names), list(columns), [float(b) for b in theta[:-1]], float(theta[-1]), iters, ratio)
 
 

@@ -76,6 +76,19 @@ def test_scores_are_probabilities(spark):
     assert set(table) == {"x", "(intercept)"}
 
 
+def test_passes_read_blocks_of_many_rows(spark):
+    """A pass gets its rows packed, and sums them right also where e^−z would overflow."""
+    rows = spark.createDataFrame([(1.0, 2.0, -900.0), (0.0, 1.0, 0.5), (0.0, 3.0, 900.0)], "_y double, _w double, x double")
+    blocks = [r[0] for r in rows.coalesce(1).mapInArrow(model._packer(), "block binary").collect()]
+    assert len(blocks) == 1
+    with np.errstate(over="raise"):
+        sums = model._adder(np.array([1.0, 0.0]))(np.zeros(7), blocks[0])
+    p = 1 / (1 + np.exp(-0.5))
+    slope = p * (1 - p)
+    assert np.allclose(sums, [2 * 900 + np.log1p(np.exp(0.5)) + 3 * 900, 2 * 900 + 0.5 * p + 3 * 900, -2 + p + 3,
+                              0.25 * slope, 0.5 * slope, 0.5 * slope, slope])
+
+
 def test_sample_holds_extreme_rows(spark, monkeypatch):
     """Rows far outside the rest, made up for the test, are all in the solver's sample, whose weights stand for all rows."""
     monkeypatch.setattr(model, "SAMPLE_ROWS", 1_000)
