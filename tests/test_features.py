@@ -25,6 +25,12 @@ def test_bracketed_median_matches_numpy(spark, n):
     assert got == pytest.approx(float(np.median(vals)), rel=1e-12)
 
 
+def test_median_of_few_whole_numbers_needs_no_pass_over_values(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("double(id % 3) AS x")
+    monkeypatch.setattr(quantiles.F, "inline", None)    # what puts values side by side
+    assert quantiles.exact_medians(df, ["x"]) == {"x": 1.0}
+
+
 def test_empty_column_fails_naming_it(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "id long, EXT_SOURCE_1 double")
     with pytest.raises(quantiles.EmptyColumnError, match="EXT_SOURCE_1"):
